@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import fleet, messages, requests, summaries
+from flightlens.operators import fleet, messages, pages, requests, search, summaries
 from flightlens.sources import tables
 
 
@@ -204,3 +204,58 @@ def keyed_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole request topic from its start."""
     return messages.topic_replay(tables.request_messages(spark, data_dir), "earliest")
+
+
+# --- search --------------------------------------------------------------------
+
+def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested page of 15 flights for every logged flight search."""
+    return search.search_flights(tables.flight_searches(spark, data_dir), tables.flights(spark, data_dir))
+
+
+def flight_search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true number of matching flights of every logged flight search."""
+    return search.flight_search_totals(tables.flight_searches(spark, data_dir),
+                                       tables.flights(spark, data_dir))
+
+
+def search_relevance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested page of every flight search, most relevant matches first."""
+    return search.search_relevance_ranking(tables.flight_searches(spark, data_dir),
+                                           tables.flights(spark, data_dir))
+
+
+def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested page of five airplanes for every logged airplane search."""
+    return search.search_airplanes(tables.airplane_searches(spark, data_dir),
+                                   tables.airplanes(spark, data_dir))
+
+
+def airplane_search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true number of matching airplanes of every logged airplane search."""
+    return search.airplane_search_totals(tables.airplane_searches(spark, data_dir),
+                                         tables.airplanes(spark, data_dir))
+
+
+# --- pages -----------------------------------------------------------------------
+
+def lookup_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight named by every flight page view."""
+    return pages.lookup_flight(tables.page_views(spark, data_dir), tables.flights(spark, data_dir))
+
+
+def list_route_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's flights of the route of every route page view."""
+    return pages.list_route_flights(tables.page_views(spark, data_dir), tables.flights(spark, data_dir))
+
+
+def airplane_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry entry and flight history summary for every airplane page view."""
+    return pages.airplane_page(tables.page_views(spark, data_dir), tables.airplanes(spark, data_dir),
+                               tables.flights(spark, data_dir))
+
+
+def airline_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile and fleet size for every airline page view."""
+    return pages.airline_page(tables.page_views(spark, data_dir), tables.airlines(spark, data_dir),
+                              tables.flights(spark, data_dir))
