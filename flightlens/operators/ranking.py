@@ -34,3 +34,28 @@ def page_positions(requests: DataFrame, start: str, size: int) -> DataFrame:
     """One row per requested position: ``start + 1`` to ``start + size``."""
     return requests.withColumn(
         "position", F.explode(F.sequence(F.col(start) + 1, F.col(start) + size)))
+
+
+def global_positions(df: DataFrame, order: list[Column], position: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n by ``order`` without moving them into one task.
+
+    Rows are range-partitioned and numbered within their partition; the
+    partition sizes (one row per partition) give each partition's offset. The
+    numbered rows are checkpointed first, so the counts and the numbers come
+    from the same materialised partitioning.
+    """
+    from flightlens.session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (df.repartitionByRange(n, *order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+                .checkpoint(eager=True))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(position, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_part", "_local", "_offset"))
