@@ -10,24 +10,27 @@ def asc_nulls_last(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: Column,
-                    buckets: int = 32, position: str = "position") -> DataFrame:
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    position: str = "position", salt_buckets: int = 32) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1.
 
-    Rows are first spread over ``buckets`` salted sub-groups by a hash of the
-    whole row; each sub-group keeps its own first ``k``, and only those
-    survivors (at most ``buckets * k`` per group) are ranked per group. The
-    result is exact, and a group holding a third of all rows is still sorted
-    by many tasks. ``k`` may differ per row of a group only if it is constant
-    within the group (for example, a page end taken from the group's request).
+    With a constant ``k`` up to Spark's window group limit threshold, the
+    optimizer keeps a partial top-k per task before the shuffle, so a group
+    holding a third of all rows never reaches one task whole. Larger ``k``
+    first spreads each group over salted sub-groups that keep their own top
+    ``k``; only those survivors (at most ``salt_buckets * k`` per group) are
+    ranked per group. Both ways are exact.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    first = (df.withColumn("_salt", salt)
-             .withColumn("_rn", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
-             .where(F.col("_rn") <= k)
-             .drop("_salt", "_rn"))
-    return (first.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-            .where(F.col(position) <= k))
+    spark = df.sparkSession
+    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+        df = (df.withColumn("_salt", salt)
+              .withColumn("_rn", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
+              .where(F.col("_rn") <= k)
+              .drop("_salt", "_rn"))
+    ranked = df.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(position) <= k)
 
 
 def page_positions(requests: DataFrame, start: str, size: int) -> DataFrame:
@@ -59,3 +62,32 @@ def global_positions(df: DataFrame, order: list[Column], position: str = "positi
     return (numbered.join(F.broadcast(offsets), "_part")
             .withColumn(position, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_part", "_local", "_offset"))
+
+
+def grouped_positions(df: DataFrame, group: list[str], order: list[Column], position: str = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """Number the rows of each group 1..n by ``order``, for pages at any depth.
+
+    One range-partitioned sort on (group, order) spreads even a group holding
+    a third of all rows over many tasks. Within a task, rows get increasing
+    ids in sorted order; the first id and the row count of each (task, group)
+    pair, a table of at most tasks-plus-groups rows, give every group's offset
+    in each task. The sorted rows are checkpointed, so ids and offsets come
+    from the same materialisation even if an executor is lost.
+    """
+    from flightlens.session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc() for g in group] + order
+    numbered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                .withColumn("_id", F.monotonically_increasing_id())
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    firsts = numbered.groupBy("_part", *group).agg(F.min("_id").alias("_first"),
+                                                   F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (numbered.join(offsets, ["_part", *group])
+            .withColumn(position, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int"))
+            .drop("_id", "_part", "_first", "_offset"))

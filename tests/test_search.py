@@ -99,12 +99,38 @@ def test_top_k_per_group_equals_a_single_window(spark):
     df = spark.createDataFrame([(rnd.randint(0, 3), rnd.randint(0, 50), i) for i in range(2000)],
                                "g int, v int, id int").withColumn("k", F.lit(7))
     order = [F.col("v").asc(), F.col("id").asc()]
-    got = top_k_per_group(df, ["g"], order, F.col("k"), buckets=8).select("g", "id", "position")
+    got = top_k_per_group(df, ["g"], order, 7, salt_buckets=8).select("g", "id", "position")
     want = (df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
             .where("position <= 7").select("g", "id", "position"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_top_k_beyond_the_group_limit_uses_salted_groups(spark):
+    from pyspark.sql import Window
+    rnd = random.Random(6)
+    df = spark.createDataFrame([(rnd.randint(0, 2), rnd.randint(0, 5000), i) for i in range(6000)],
+                               "g int, v int, id int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = top_k_per_group(df, ["g"], order, 1500, salt_buckets=4).select("g", "id", "position")
+    want = (df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+            .where("position <= 1500").select("g", "id", "position"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_grouped_positions_equal_a_window(spark):
+    from pyspark.sql import Window
+    from flightlens.operators.ranking import grouped_positions
+    rnd = random.Random(8)
+    # One group holds most rows, as a hot key would.
+    df = spark.createDataFrame([(0 if rnd.random() < 0.7 else rnd.randint(1, 5), rnd.randint(0, 99), i)
+                                for i in range(3000)], "g int, v int, id int")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = grouped_positions(df, ["g"], order, partitions=7).select("g", "id", "position")
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order))) \
+        .select("g", "id", "position")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_global_positions_number_rows_in_order(spark):
     rnd = random.Random(9)
     df = spark.createDataFrame([(rnd.randint(0, 100), i) for i in range(500)], "v int, id int")
