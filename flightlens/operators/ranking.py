@@ -91,3 +91,12 @@ def grouped_positions(df: DataFrame, group: list[str], order: list[Column], posi
     return (numbered.join(offsets, ["_part", *group])
             .withColumn(position, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int"))
             .drop("_id", "_part", "_first", "_offset"))
+
+
+def paginate(df: DataFrame, order: list[Column], start: int, size: int) -> DataFrame:
+    """Rows ``start + 1`` to ``start + size`` of ``df`` in a total ``order`` (one page of one listing).
+
+    ``orderBy().offset().limit()`` keeps only ``start + size`` rows per task;
+    the order must be total, or pages may overlap.
+    """
+    return df.orderBy(*order).offset(start).limit(size)

@@ -1,0 +1,17 @@
+"""Name a DataFrame and query it in SQL, with parameters bound by Spark rather than by string formatting."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+
+def sql_over_view(df: DataFrame, name: str, query: str, args: dict[str, Any] | None = None) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and run ``query`` against it.
+
+    Values go in ``args`` and appear in the query as ``:name`` markers, so
+    text from a request never becomes SQL.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query, args=args or {})
