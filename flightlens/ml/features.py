@@ -25,6 +25,11 @@ FEATURE_SCHEMA = (
 
 FEATURE_ORDER = ["DayOfYear", "Carrier", "Origin", "Dest", "FlightNum", "CRSDepTime", "CRSArrTime"]
 
+# Raw flight columns a feature row is computed from; equal raw values give an
+# equal feature row, so hashing these identifies the row without parsing it.
+RAW_FEATURE_COLUMNS = ["FlightNum", "FlightDate", "Carrier", "Origin", "Dest", "Distance", "DepDelay",
+                       "ArrDelay", "CRSDepTime", "CRSArrTime"]
+
 
 def training_rows(flights: DataFrame) -> DataFrame:
     """The feature table: one row per usable flight, duplicates kept, no sampling."""
@@ -60,17 +65,44 @@ def hash_fraction(seed: int, cols: list[str]) -> Column:
     return F.pmod(h, F.lit(1 << 32)) / F.lit(float(1 << 32))
 
 
-def sample_seeded(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row when its seeded hash falls below ``fraction``.
+def sample_seeded(df: DataFrame, fraction: float, seed: int, cols: list[str] | None = None) -> DataFrame:
+    """Keep each row when the seeded hash of ``cols`` (default: all columns) falls below ``fraction``.
 
     Unlike ``DataFrame.sample`` the result does not depend on how the input is
     partitioned, so a rerun on a resized cluster draws the same sample. Exact
     copies of a row share a hash and are kept or dropped together.
     """
-    return df.where(hash_fraction(seed, df.columns) < fraction)
+    return df.where(hash_fraction(seed, cols or df.columns) < fraction)
 
 
-def split_seeded(df: DataFrame, test_fraction: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    """A repeatable (train, test) split by seeded hash."""
-    u = hash_fraction(seed, df.columns)
+def split_seeded(df: DataFrame, test_fraction: float, seed: int,
+                 cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """A repeatable (train, test) split by the seeded hash of ``cols`` (default: all columns)."""
+    u = hash_fraction(seed, cols or df.columns)
     return df.where(u >= test_fraction), df.where(u < test_fraction)
+
+
+def sample_training_rows(flights: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Feature rows of a seeded sample of flights.
+
+    Sampling the raw rows by the hash of the columns a feature row is made
+    from keeps the same rows as sampling the feature rows, and lets the
+    filter run on the scan before any parsing.
+    """
+    return training_rows(sample_seeded(flights, fraction, seed, RAW_FEATURE_COLUMNS))
+
+
+def split_training_rows(flights: DataFrame, test_fraction: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Feature rows split (train, test) by the seeded hash of their raw columns."""
+    train, test = split_seeded(flights, test_fraction, seed, RAW_FEATURE_COLUMNS)
+    return training_rows(train), training_rows(test)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's default parallelism when they sit in fewer partitions.
+
+    Iterative fits pass over their input many times; a few large input files
+    would otherwise keep most cores idle on every pass.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

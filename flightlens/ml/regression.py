@@ -14,6 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.ml.features import spread
+
 NUMERIC_INPUTS = ["DepDelay", "Distance", "DayOfMonth", "DayOfWeek", "DayOfYear"]
 CATEGORY_INPUTS = ["Origin", "Dest", "FlightNum"]
 
@@ -32,7 +34,7 @@ def regression_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 def fit_delay_regression(rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
     """Fit on training rows with a known ArrDelay; the rows are persisted during the fit."""
-    train = rows.where(F.col("ArrDelay").isNotNull()).persist()
+    train = spread(rows.where(F.col("ArrDelay").isNotNull())).persist()
     try:
         return regression_pipeline(reg_param).fit(train)
     finally:

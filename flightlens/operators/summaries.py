@@ -225,3 +225,31 @@ def delay_histogram(flights: DataFrame, column: str = "WeatherDelay",
         *[F.count_if(cond).alias(f"b{i}") for i, (_, cond) in enumerate(bins)])
     pairs = ", ".join(f"'{label}', b{i}" for i, (label, _) in enumerate(bins))
     return counts.select(F.expr(f"stack({len(bins)}, {pairs}) AS (label, value)"))
+
+
+def carrier_on_time_ranking(flights: DataFrame) -> DataFrame:
+    """Carriers ranked per month by the share of arrivals less than 15 minutes late.
+
+    Only flights with a known ArrDelay count. The ranking window runs per
+    month over one row per carrier, after the aggregate.
+    """
+    monthly = (flights.where(F.col("ArrDelay").isNotNull())
+               .groupBy("Year", "Month", "Carrier")
+               .agg(F.count(F.lit(1)).alias("arrived"),
+                    F.count_if(F.col("ArrDelay") < 15).alias("on_time"))
+               .withColumn("on_time_share", F.col("on_time") / F.col("arrived")))
+    month = Window.partitionBy("Year", "Month").orderBy(F.col("on_time_share").desc(), F.col("Carrier").asc())
+    return monthly.withColumn("rank", F.rank().over(month).cast("int"))
+
+
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Mean arrival delay per route and month, with the change from the route's previous month.
+
+    The previous month is the route's previous month with arrivals, whichever
+    it is; the window runs per route over at most one row per month.
+    """
+    monthly = (flights.where(F.col("ArrDelay").isNotNull())
+               .groupBy("Origin", "Dest", "Year", "Month")
+               .agg(F.count(F.lit(1)).alias("arrived"), F.avg("ArrDelay").alias("mean_arr_delay")))
+    route = Window.partitionBy("Origin", "Dest").orderBy("Year", "Month")
+    return monthly.withColumn("change", F.col("mean_arr_delay") - F.lag("mean_arr_delay").over(route))

@@ -63,7 +63,7 @@ def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def sample_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 10 % sample of the feature rows, the same on any partitioning."""
-    return features.sample_seeded(training_rows(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
+    return features.sample_training_rows(tables.flights(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +137,8 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on a seeded 20 % hold-out of a model fitted on the other 80 %."""
-    rows = classifier.with_label(training_rows(spark, data_dir))
-    train, test = features.split_seeded(rows, HOLDOUT_FRACTION, HOLDOUT_SEED)
+    train, test = features.split_training_rows(tables.flights(spark, data_dir), HOLDOUT_FRACTION, HOLDOUT_SEED)
+    train, test = classifier.with_label(train), classifier.with_label(test)
     model = classifier.fit_delay_model(train)
     scored = classifier.score(model, test)
     sizes = train.agg(F.count(F.lit(1)).alias("train_rows")).withColumn("_k", F.lit(1))
@@ -154,8 +154,8 @@ def sample_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     The class of DepDelay stands in for the model's prediction; the sample is
     a hash threshold, and ``orderBy().limit()`` keeps only a per-task top six.
     """
-    rows = training_rows(spark, data_dir).withColumn("Prediction", delay_class("DepDelay"))
-    sampled = features.sample_seeded(rows, PREVIEW_FRACTION, PREVIEW_SEED)
+    sampled = (features.sample_training_rows(tables.flights(spark, data_dir), PREVIEW_FRACTION, PREVIEW_SEED)
+               .withColumn("Prediction", delay_class("DepDelay")))
     return (sampled.orderBy("CRSDepTime", "Carrier", "FlightNum", "Origin", "Dest")
             .limit(PREVIEW_ROWS)
             .select("CRSDepTime", "Carrier", "FlightNum", "Origin", "Dest", "DepDelay", "ArrDelay",

@@ -259,3 +259,15 @@ def airline_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and fleet size for every airline page view."""
     return pages.airline_page(tables.page_views(spark, data_dir), tables.airlines(spark, data_dir),
                               tables.flights(spark, data_dir))
+
+
+# --- added reports ---------------------------------------------------------------
+
+def carrier_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked per month by on-time arrival share."""
+    return summaries.carrier_on_time_ranking(tables.flights(spark, data_dir))
+
+
+def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean arrival delay per route with its change from the previous month."""
+    return summaries.route_delay_trend(tables.flights(spark, data_dir))

@@ -50,8 +50,8 @@ def test_holdout_split_and_accuracy(spark, sf01, rows):
     n = rows.count()
     assert r["train_rows"] + r["test_rows"] == n
     assert abs(r["test_rows"] / n - 0.2) <= 0.01
-    _, test = features.split_seeded(rows, 0.2, 42)
-    assert r["accuracy"] >= largest_share(test, "ArrDelayBucket") - 0.02
+    _, test = features.split_training_rows(tables.flights(spark, sf01), 0.2, 42)
+    assert r["accuracy"] >= largest_share(classifier.with_label(test), "ArrDelayBucket") - 0.02
 
 
 def test_split_is_independent_of_partitioning(rows):
