@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC clock arithmetic, adaptive execution and
-# skew handling, and a shuffle width suited to the cluster (overridable).
+# Settings every job relies on: UTC clock arithmetic, adaptive execution with
+# skew handling, and replace-only-what-is-named overwrites (all overridable).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
