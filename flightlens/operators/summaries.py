@@ -253,3 +253,50 @@ def route_delay_trend(flights: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("arrived"), F.avg("ArrDelay").alias("mean_arr_delay")))
     route = Window.partitionBy("Origin", "Dest").orderBy("Year", "Month")
     return monthly.withColumn("change", F.col("mean_arr_delay") - F.lag("mean_arr_delay").over(route))
+
+
+DELAY_CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
+
+
+def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
+    """Minutes of delay by cause per carrier and month, with each cause's share of the total.
+
+    Causes are only recorded for late arrivals; null minutes count as 0.
+    Shares are null when a carrier-month has no cause minutes.
+    """
+    sums = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in DELAY_CAUSES]
+    monthly = (flights.groupBy("Carrier", "Year", "Month")
+               .agg(F.count_if(F.coalesce(*[F.col(c) for c in DELAY_CAUSES]).isNotNull()).alias("delayed"), *sums))
+    total = sum((F.col(c) for c in DELAY_CAUSES), F.lit(0.0))
+    shares = [(F.col(c) / F.when(total > 0, total)).alias(f"{c}_share") for c in DELAY_CAUSES]
+    return monthly.select("Carrier", "Year", "Month", "delayed", *DELAY_CAUSES, total.alias("total_minutes"),
+                          *shares)
+
+
+def tail_turnarounds(flights: DataFrame) -> DataFrame:
+    """Ground time between an airplane's consecutive scheduled legs on the same day.
+
+    Legs are ordered by scheduled departure within (TailNum, day); for each
+    leg after the first, turnaround_minutes is its scheduled departure minus
+    the previous leg's scheduled arrival (negative when the schedule
+    overlaps), and same_airport tells whether it leaves from where the
+    previous leg arrived. Cancelled legs and legs without a tail, date or
+    both scheduled times are left out. A window partition holds one
+    airplane's day, a few legs at most.
+    """
+    date = parse_flight_date("FlightDate")
+    dep = at_clock(date, "CRSDepTime")
+    arr = next_day_if_before(at_clock(date, "CRSArrTime"), dep)
+    legs = (flights.where(F.col("TailNum").isNotNull() & (F.col("Cancelled") != 1))
+            .select("TailNum", "Carrier", "FlightNum", "Origin", "Dest", date.alias("day"),
+                    dep.alias("dep"), arr.alias("arr"))
+            .where(F.col("day").isNotNull() & F.col("dep").isNotNull() & F.col("arr").isNotNull()))
+    w = Window.partitionBy("TailNum", "day").orderBy("dep", "arr", "Carrier", "FlightNum", "Origin", "Dest")
+    paired = (legs.withColumn("prev_arr", F.lag("arr").over(w))
+              .withColumn("prev_dest", F.lag("Dest").over(w))
+              .withColumn("leg", F.row_number().over(w).cast("int")))
+    return (paired.where(F.col("prev_arr").isNotNull())
+            .select("TailNum", "day", "leg", "Carrier", "FlightNum", "Origin", "Dest",
+                    ((F.unix_seconds("dep") - F.unix_seconds("prev_arr")) / 60).cast("long")
+                    .alias("turnaround_minutes"),
+                    (F.col("Origin") == F.col("prev_dest")).alias("same_airport")))

@@ -271,3 +271,13 @@ def carrier_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean arrival delay per route with its change from the previous month."""
     return summaries.route_delay_trend(tables.flights(spark, data_dir))
+
+
+def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of delay by cause per carrier and month, with shares."""
+    return summaries.delay_cause_breakdown(tables.flights(spark, data_dir))
+
+
+def tail_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled ground time between consecutive legs of each airplane and day."""
+    return summaries.tail_turnarounds(tables.flights(spark, data_dir))
