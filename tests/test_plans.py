@@ -33,3 +33,27 @@ def test_replay_position_filter_reaches_the_scan(spark, sf01):
     msgs = tables.request_messages(spark, sf01)
     text = plan(messages.topic_replay(msgs, {0: 10, 1: 5}))
     assert "PushedFilters" in text and "offset" in text[text.index("PushedFilters"):]
+
+
+def test_day_bucket_read_prunes_other_days(spark, scratch_dir):
+    from flightlens.sources import buckets
+    rows = spark.createDataFrame([("a",)], "k string")
+    for d in ("2016-11-01", "2016-11-02"):
+        buckets.write_day(rows, f"{scratch_dir}/b", d)
+    text = plan(buckets.read_day(spark, f"{scratch_dir}/b", "2016-11-02T08:00:00", "k STRING, day DATE"))
+    assert "PartitionFilters: [isnotnull(day" in text and "2016-11-02" in text
+
+
+def test_feature_export_is_sorted_and_compressed(spark, sf001, scratch_dir):
+    import glob
+    from flightlens.ml.features import FEATURE_ORDER
+    from flightlens.plans import model_jobs
+    table = model_jobs.extract_features(spark, sf001, out_dir=scratch_dir)
+    assert glob.glob(f"{scratch_dir}/features_jsonl/*.bz2")
+    parts = sorted(glob.glob(f"{scratch_dir}/features/*.parquet"))
+    keys = []
+    for part in parts:
+        for r in spark.read.parquet(part).collect():
+            keys.append(tuple((r[c] is not None, r[c]) if r[c] is not None else (False, 0) for c in FEATURE_ORDER))
+    assert keys == sorted(keys)
+    assert len(keys) == table.count()
