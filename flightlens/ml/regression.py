@@ -27,8 +27,10 @@ def regression_pipeline(reg_param: float = 0.01) -> Pipeline:
         StringIndexer(inputCols=CATEGORY_INPUTS, outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC_INPUTS, *hot], outputCol="reg_features"),
+        # L-BFGS costs grow linearly with the number of one-hot columns; the
+        # normal equations would build a dense square matrix of them.
         LinearRegression(featuresCol="reg_features", labelCol="ArrDelay", predictionCol="Delay",
-                         regParam=reg_param, elasticNetParam=0.0, maxIter=100),
+                         regParam=reg_param, elasticNetParam=0.0, maxIter=100, solver="l-bfgs"),
     ])
 
 

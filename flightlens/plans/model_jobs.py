@@ -102,6 +102,8 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
     labelled = classifier.with_label(rows)
     model = classifier.fit_delay_model(labelled)
     classifier.save_model(model, f"{out}/model")
+    # Later scoring jobs of this session load this model instead of fitting it again.
+    _TRAINED.setdefault((spark.sparkContext.applicationId, data_dir), f"{out}/model")
     saved = classifier.load_model(f"{out}/model")
     confusion = classifier.confusion_counts(classifier.score(saved, labelled))
     confusion.write.mode("overwrite").parquet(f"{out}/confusion")
