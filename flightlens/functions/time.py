@@ -61,8 +61,8 @@ def clock_minutes(clock) -> Column:
     """
     c = as_col(clock)
     padded = F.lpad(c, 4, "0")
-    hours = F.substring(padded, 1, 2).cast("int")
-    minutes = F.substring(padded, 3, 2).cast("int")
+    hours = F.substring(padded, 1, 2).try_cast("int")
+    minutes = F.substring(padded, 3, 2).try_cast("int")
     valid = c.rlike(CLOCK_PATTERN)
     return (F.when(valid & (padded == "2400"), F.lit(23 * 60 + 59))
             .when(valid & (hours <= 23) & (minutes <= 59), hours * 60 + minutes))

@@ -4,12 +4,12 @@ WITH feat AS (SELECT FlightNum, d AS FlightDate, CAST(isodow(d) AS INTEGER) AS D
         CASE WHEN arr < dep THEN arr + INTERVAL 1 DAY ELSE arr END AS CRSArrTime
  FROM (SELECT *, CAST(d AS TIMESTAMP) + (CASE WHEN regexp_full_match(CRSDepTime, '[0-9]{1,4}') THEN
         CASE WHEN lpad(CRSDepTime, 4, '0') = '2400' THEN 1439
-             WHEN CAST(substr(lpad(CRSDepTime, 4, '0'), 1, 2) AS INTEGER) <= 23 AND CAST(substr(lpad(CRSDepTime, 4, '0'), 3, 2) AS INTEGER) <= 59
-             THEN CAST(substr(lpad(CRSDepTime, 4, '0'), 1, 2) AS INTEGER) * 60 + CAST(substr(lpad(CRSDepTime, 4, '0'), 3, 2) AS INTEGER) END END) * INTERVAL 1 MINUTE AS dep,
+             WHEN TRY_CAST(substr(lpad(CRSDepTime, 4, '0'), 1, 2) AS INTEGER) <= 23 AND TRY_CAST(substr(lpad(CRSDepTime, 4, '0'), 3, 2) AS INTEGER) <= 59
+             THEN TRY_CAST(substr(lpad(CRSDepTime, 4, '0'), 1, 2) AS INTEGER) * 60 + TRY_CAST(substr(lpad(CRSDepTime, 4, '0'), 3, 2) AS INTEGER) END END) * INTERVAL 1 MINUTE AS dep,
               CAST(d AS TIMESTAMP) + (CASE WHEN regexp_full_match(CRSArrTime, '[0-9]{1,4}') THEN
         CASE WHEN lpad(CRSArrTime, 4, '0') = '2400' THEN 1439
-             WHEN CAST(substr(lpad(CRSArrTime, 4, '0'), 1, 2) AS INTEGER) <= 23 AND CAST(substr(lpad(CRSArrTime, 4, '0'), 3, 2) AS INTEGER) <= 59
-             THEN CAST(substr(lpad(CRSArrTime, 4, '0'), 1, 2) AS INTEGER) * 60 + CAST(substr(lpad(CRSArrTime, 4, '0'), 3, 2) AS INTEGER) END END) * INTERVAL 1 MINUTE AS arr
+             WHEN TRY_CAST(substr(lpad(CRSArrTime, 4, '0'), 1, 2) AS INTEGER) <= 23 AND TRY_CAST(substr(lpad(CRSArrTime, 4, '0'), 3, 2) AS INTEGER) <= 59
+             THEN TRY_CAST(substr(lpad(CRSArrTime, 4, '0'), 1, 2) AS INTEGER) * 60 + TRY_CAST(substr(lpad(CRSArrTime, 4, '0'), 3, 2) AS INTEGER) END END) * INTERVAL 1 MINUTE AS arr
        FROM (SELECT *, (CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(FlightDate AS DATE)
       WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
       THEN CAST(timezone('UTC', try_cast(CASE WHEN regexp_matches(FlightDate, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN FlightDate ELSE FlightDate || 'Z' END AS TIMESTAMPTZ)) AS DATE) END) AS d FROM flights WHERE DepDelay IS NOT NULL AND ArrDelay IS NOT NULL) WHERE d IS NOT NULL)),
