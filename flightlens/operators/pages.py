@@ -7,10 +7,11 @@ short list of a route's flights on one day).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.time import parse_flight_date
+from flightlens.operators.ranking import grouped_positions
 
 
 def _nulls_last_key(cols: list[str]) -> Column:
@@ -37,8 +38,9 @@ def lookup_flight(views: DataFrame, flights: DataFrame) -> DataFrame:
 def list_route_flights(views: DataFrame, flights: DataFrame) -> DataFrame:
     """For each 'route' view, that route's flights on that day in departure order.
 
-    One route's flights on one day are few, so each (route, day) is ranked in
-    one window partition; views with no flights get one row with count 0.
+    Each (route, day) is numbered by a range-partitioned sort, so even a
+    route-day holding a large share of the table is ordered by many tasks;
+    views with no flights get one row with count 0.
     """
     v = (views.where(F.col("page") == "route")
          .select("view_id", "Origin", "Dest", parse_flight_date("FlightDate").alias("_date")))
@@ -47,12 +49,12 @@ def list_route_flights(views: DataFrame, flights: DataFrame) -> DataFrame:
     day = (flights.withColumn("_date", parse_flight_date("FlightDate"))
            .join(keys, ["Origin", "Dest", "_date"], "left_semi")
            .select("Origin", "Dest", "_date", *shown))
-    w = Window.partitionBy("Origin", "Dest", "_date")
     order = [F.col("DepTime").asc_nulls_first(), F.col("ArrTime").asc_nulls_first(),
              *[F.col(c).asc_nulls_last() for c in ["Carrier", "FlightNum", "TailNum", "CRSDepTime",
                                                    "DepDelay", "ArrDelay"]]]
-    ranked = (day.withColumn("position", F.row_number().over(w.orderBy(*order)).cast("int"))
-              .withColumn("flight_count", F.count(F.lit(1)).over(w)))
+    key = ["Origin", "Dest", "_date"]
+    counts = day.groupBy(*key).agg(F.count(F.lit(1)).alias("flight_count"))
+    ranked = grouped_positions(day, key, order).join(counts, key)
     joined = v.join(ranked, ["Origin", "Dest", "_date"], "left")
     return joined.select("view_id", "position",
                          F.coalesce("flight_count", F.lit(0)).cast("long").alias("flight_count"),

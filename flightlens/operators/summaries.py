@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.delay import delay_class
 from flightlens.functions.time import at_clock, calendar_fields, is_overnight, \
     next_day_if_before, parse_flight_date
+from flightlens.operators.ranking import grouped_positions
 
 
 def route_distances(flights: DataFrame) -> DataFrame:
@@ -281,8 +282,9 @@ def tail_turnarounds(flights: DataFrame) -> DataFrame:
     the previous leg's scheduled arrival (negative when the schedule
     overlaps), and same_airport tells whether it leaves from where the
     previous leg arrived. Cancelled legs and legs without a tail, date or
-    both scheduled times are left out. A window partition holds one
-    airplane's day, a few legs at most.
+    both scheduled times are left out. Legs are numbered by a
+    range-partitioned sort and paired with an equi-join on the position, so
+    a tail that holds a large share of all rows is still spread over tasks.
     """
     date = parse_flight_date("FlightDate")
     dep = at_clock(date, "CRSDepTime")
@@ -291,12 +293,13 @@ def tail_turnarounds(flights: DataFrame) -> DataFrame:
             .select("TailNum", "Carrier", "FlightNum", "Origin", "Dest", date.alias("day"),
                     dep.alias("dep"), arr.alias("arr"))
             .where(F.col("day").isNotNull() & F.col("dep").isNotNull() & F.col("arr").isNotNull()))
-    w = Window.partitionBy("TailNum", "day").orderBy("dep", "arr", "Carrier", "FlightNum", "Origin", "Dest")
-    paired = (legs.withColumn("prev_arr", F.lag("arr").over(w))
-              .withColumn("prev_dest", F.lag("Dest").over(w))
-              .withColumn("leg", F.row_number().over(w).cast("int")))
-    return (paired.where(F.col("prev_arr").isNotNull())
-            .select("TailNum", "day", "leg", "Carrier", "FlightNum", "Origin", "Dest",
-                    ((F.unix_seconds("dep") - F.unix_seconds("prev_arr")) / 60).cast("long")
-                    .alias("turnaround_minutes"),
-                    (F.col("Origin") == F.col("prev_dest")).alias("same_airport")))
+    order = [F.col(c).asc() for c in ["dep", "arr", "Carrier", "FlightNum", "Origin", "Dest"]]
+    numbered = grouped_positions(legs, ["TailNum", "day"], order, position="leg")
+    previous = numbered.select("TailNum", "day", (F.col("leg") + 1).alias("leg"),
+                               F.col("arr").alias("prev_arr"), F.col("Dest").alias("prev_dest"))
+    paired = numbered.join(previous, ["TailNum", "day", "leg"])
+    return paired.select("TailNum", "day", F.col("leg").cast("int").alias("leg"), "Carrier", "FlightNum",
+                         "Origin", "Dest",
+                         ((F.unix_seconds("dep") - F.unix_seconds("prev_arr")) / 60).cast("long")
+                         .alias("turnaround_minutes"),
+                         (F.col("Origin") == F.col("prev_dest")).alias("same_airport"))
