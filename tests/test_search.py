@@ -16,6 +16,7 @@ def toks(text):
 
 
 def make_flights(spark, n=400, seed=3):
+    # Made-up flights for the test, with nulls and exact copies.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -31,6 +32,7 @@ def make_flights(spark, n=400, seed=3):
 
 
 def make_searches(spark):
+    # Made-up searches for the test: lower case, several words, blanks, no date, past the end.
     rows = [(1, "aa", None, None, None, None, None, 0), (2, "AA b6", "2016-01-02", None, None, None, None, 15),
             (3, None, None, "atl", "sea", None, None, 0), (4, None, None, None, None, "n1", "7", 0),
             (5, None, None, None, None, None, None, 30), (6, "", "  ", None, None, None, None, 0),

@@ -32,6 +32,7 @@ def test_jsonl_round_trip_keeps_microseconds_and_compresses(spark, scratch_dir):
 
 
 def test_document_stand_in_appends_and_replays_idempotently(spark, scratch_dir):
+    # Made-up responses for the test.
     coll = documents.Collection("agile_data_science", "flight_delay_classification_response",
                                 path=f"{scratch_dir}/docs")
     df = spark.createDataFrame([("u1", 1.0), ("u2", 2.0)], "uuid string, Prediction double")
@@ -43,6 +44,7 @@ def test_document_stand_in_appends_and_replays_idempotently(spark, scratch_dir):
 
 
 def test_topic_stand_in_replaces_a_retried_batch(spark, scratch_dir):
+    # Made-up messages for the test.
     t = topic.Topic("delay_requests", path=f"{scratch_dir}/topic")
     msgs = spark.createDataFrame([("k1", "{}"), ("k2", "{}")], "key string, value string")
     topic.publish(msgs, t, "b1")
