@@ -7,6 +7,7 @@ scheduled scoring job loads the model the training job saved.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +51,19 @@ def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sorted feature table and its bzip2 JSON Lines export; return the table.
 
-    Both outputs replace earlier ones. The export is written by the executors
-    in parallel, one compressed part per task.
+    Both outputs replace earlier ones and hold the rows in sort order, part
+    file by part file. The sorted rows are persisted (spilling to disk) for
+    the two writes, so the sort runs once; the export is compressed by the
+    executors in parallel, one part per task.
     """
     out = out_dir or new_run_dir(spark, "extract_features")
-    rows = features.sort_features(training_rows(spark, data_dir))
-    rows.write.mode("overwrite").parquet(f"{out}/features")
-    table = spark.read.schema(features.FEATURE_SCHEMA).parquet(f"{out}/features")
-    write_jsonl(table, f"{out}/features_jsonl", compression="bzip2")
-    return table
+    rows = features.sort_features(training_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows.write.mode("overwrite").parquet(f"{out}/features")
+        write_jsonl(rows, f"{out}/features_jsonl", compression="bzip2")
+    finally:
+        rows.unpersist()
+    return spark.read.schema(features.FEATURE_SCHEMA).parquet(f"{out}/features")
 
 
 def sample_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,17 @@ def test_feature_export_is_sorted_and_compressed(spark, sf001, scratch_dir):
             keys.append(tuple((r[c] is not None, r[c]) if r[c] is not None else (False, 0) for c in FEATURE_ORDER))
     assert keys == sorted(keys)
     assert len(keys) == table.count()
+
+
+def test_feature_export_parts_follow_the_sort_order(spark, sf001, scratch_dir):
+    import glob
+    from flightlens.ml.features import FEATURE_ORDER
+    from flightlens.plans import model_jobs
+    from flightlens.sources.jsonl import read_jsonl
+    from flightlens.ml.features import FEATURE_SCHEMA
+    model_jobs.extract_features(spark, sf001, out_dir=scratch_dir)
+    keys = []
+    for part in sorted(glob.glob(f"{scratch_dir}/features_jsonl/part-*.bz2")):
+        for r in read_jsonl(spark, part, FEATURE_SCHEMA).collect():
+            keys.append(tuple((r[c] is not None, r[c]) if r[c] is not None else (False, 0) for c in FEATURE_ORDER))
+    assert keys and keys == sorted(keys)
