@@ -51,7 +51,9 @@ def decode_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     """
     if "timestamp" in messages.columns:
         messages = messages.withColumnRenamed("timestamp", "broker_time")
-    parsed = messages.withColumn("_v", F.expr(f"try_parse_json(CAST(`{value}` AS STRING))"))
+    # Bytes that are not valid UTF-8 are not JSON text, whatever they contain.
+    parsed = messages.withColumn("_v", F.expr(
+        f"CASE WHEN is_valid_utf8(CAST(`{value}` AS STRING)) THEN try_parse_json(CAST(`{value}` AS STRING)) END"))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     date_text = _field("FlightDate", "string")
     reason = (

@@ -87,15 +87,15 @@ def test_message_decoding_rejects_bad_messages(spark):
     rows = [(0, 0, good), (0, 1, b"junk"), (0, 2, b""), (0, 3, b'{"Hello": "World!"}'), (0, 4, b"[1, 2]"),
             (0, 5, good.replace(b'-100.0', b'"5.0"')), (0, 6, good.replace(b',"Distance":606.0', b"")),
             (0, 7, good.replace(b"2016-12-25", b"2016-13-45")), (0, 8, good.replace(b'"UUID":"u1"', b'"UUID":""')),
-            (0, 9, good.replace(b'"Carrier":"AA",', b""))]
+            (0, 9, good.replace(b'"Carrier":"AA",', b"")), (0, 10, good.replace(b'"AA"', b'"A\xff"'))]
     df = spark.createDataFrame(rows, "partition int, offset long, value binary")
     got = {r["offset"]: (r["reason"], r["uuid"], r["DepDelay"], r["FlightDate"])
            for r in decode_requests(df).collect()}
     assert got[0] == (None, "u1", -100.0, dt.date(2016, 12, 25))
-    assert [got[i][0] for i in range(1, 10)] == ["not_json", "not_json", "missing_uuid", "not_object",
+    assert [got[i][0] for i in range(1, 11)] == ["not_json", "not_json", "missing_uuid", "not_object",
                                                  "bad_delay", "missing_distance", "bad_date", "missing_uuid",
-                                                 "missing_field"]
-    assert all(got[i][1] is None for i in range(1, 10))
+                                                 "missing_field", "not_json"]
+    assert all(got[i][1] is None for i in range(1, 11))
 
 
 def test_json_encoding_keeps_microseconds(spark):
