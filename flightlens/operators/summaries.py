@@ -7,7 +7,7 @@ so a hub airport or a dominant carrier never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.delay import delay_class
@@ -274,32 +274,68 @@ def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
                           *shares)
 
 
-def tail_turnarounds(flights: DataFrame) -> DataFrame:
-    """Ground time between an airplane's consecutive scheduled legs on the same day.
+def consecutive_legs(flights: DataFrame) -> DataFrame:
+    """Each scheduled leg paired with the same airplane's previous leg that day.
 
-    Legs are ordered by scheduled departure within (TailNum, day); for each
-    leg after the first, turnaround_minutes is its scheduled departure minus
-    the previous leg's scheduled arrival (negative when the schedule
-    overlaps), and same_airport tells whether it leaves from where the
-    previous leg arrived. Cancelled legs and legs without a tail, date or
-    both scheduled times are left out. Legs are numbered by a
-    range-partitioned sort and paired with an equi-join on the position, so
-    a tail that holds a large share of all rows is still spread over tasks.
+    Legs are ordered by scheduled departure within (TailNum, day). Cancelled
+    legs and legs without a tail, date or both scheduled times are left out.
+    Legs are numbered by a range-partitioned sort and paired with an
+    equi-join on the position, so a tail that holds a large share of all rows
+    is still spread over tasks.
     """
     date = parse_flight_date("FlightDate")
     dep = at_clock(date, "CRSDepTime")
     arr = next_day_if_before(at_clock(date, "CRSArrTime"), dep)
     legs = (flights.where(F.col("TailNum").isNotNull() & (F.col("Cancelled") != 1))
-            .select("TailNum", "Carrier", "FlightNum", "Origin", "Dest", date.alias("day"),
-                    dep.alias("dep"), arr.alias("arr"))
+            .select("TailNum", "Carrier", "FlightNum", "Origin", "Dest", "Year", "Month", "DepDelay",
+                    "ArrDelay", date.alias("day"), dep.alias("dep"), arr.alias("arr"))
             .where(F.col("day").isNotNull() & F.col("dep").isNotNull() & F.col("arr").isNotNull()))
-    order = [F.col(c).asc() for c in ["dep", "arr", "Carrier", "FlightNum", "Origin", "Dest"]]
+    # The order covers every column a leg carries, so legs that tie on
+    # schedule and route still have one previous leg whatever the partitioning.
+    order = [F.col(c).asc_nulls_first() for c in ["dep", "arr", "Carrier", "FlightNum", "Origin", "Dest",
+                                                  "DepDelay", "ArrDelay", "Year", "Month"]]
     numbered = grouped_positions(legs, ["TailNum", "day"], order, position="leg")
     previous = numbered.select("TailNum", "day", (F.col("leg") + 1).alias("leg"),
-                               F.col("arr").alias("prev_arr"), F.col("Dest").alias("prev_dest"))
-    paired = numbered.join(previous, ["TailNum", "day", "leg"])
-    return paired.select("TailNum", "day", F.col("leg").cast("int").alias("leg"), "Carrier", "FlightNum",
-                         "Origin", "Dest",
-                         ((F.unix_seconds("dep") - F.unix_seconds("prev_arr")) / 60).cast("long")
-                         .alias("turnaround_minutes"),
-                         (F.col("Origin") == F.col("prev_dest")).alias("same_airport"))
+                               F.col("arr").alias("prev_arr"), F.col("Dest").alias("prev_dest"),
+                               F.col("ArrDelay").alias("prev_arr_delay"))
+    return numbered.join(previous, ["TailNum", "day", "leg"])
+
+
+def tail_turnarounds(flights: DataFrame) -> DataFrame:
+    """Ground time between an airplane's consecutive scheduled legs on the same day.
+
+    For each leg after the first of its airplane and day, turnaround_minutes
+    is its scheduled departure minus the previous leg's scheduled arrival
+    (negative when the schedule overlaps), and same_airport tells whether it
+    leaves from where the previous leg arrived.
+    """
+    return consecutive_legs(flights).select(
+        "TailNum", "day", F.col("leg").cast("int").alias("leg"), "Carrier", "FlightNum", "Origin", "Dest",
+        ((F.unix_seconds("dep") - F.unix_seconds("prev_arr")) / 60).cast("long").alias("turnaround_minutes"),
+        (F.col("Origin") == F.col("prev_dest")).alias("same_airport"))
+
+
+def delay_propagation(flights: DataFrame) -> DataFrame:
+    """How often a late arrival makes the airplane's next leg that day depart late, per carrier and month.
+
+    Among legs that follow an earlier leg of the same airplane and day, with
+    both the previous arrival delay and the departure delay known: after_late
+    counts legs whose previous leg arrived 15 or more minutes late and
+    late_after_late those of them that departed 15 or more minutes late;
+    after_on_time and late_after_on_time do the same for previous legs under
+    15 minutes late. The rates divide the second count by the first (null
+    when the first is 0). Carrier, Year and Month are the later leg's.
+    """
+    pairs = consecutive_legs(flights).where(F.col("prev_arr_delay").isNotNull() & F.col("DepDelay").isNotNull())
+    late_before = F.col("prev_arr_delay") >= 15
+    late_now = F.col("DepDelay") >= 15
+    counts = (pairs.groupBy("Carrier", "Year", "Month")
+              .agg(F.count_if(late_before).alias("after_late"),
+                   F.count_if(late_before & late_now).alias("late_after_late"),
+                   F.count_if(~late_before).alias("after_on_time"),
+                   F.count_if(~late_before & late_now).alias("late_after_on_time")))
+    def rate(num: str, den: str) -> Column:
+        return F.col(num) / F.when(F.col(den) > 0, F.col(den))
+
+    return counts.select("*", rate("late_after_late", "after_late").alias("rate_after_late"),
+                         rate("late_after_on_time", "after_on_time").alias("rate_after_on_time"))

@@ -281,3 +281,8 @@ def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled ground time between consecutive legs of each airplane and day."""
     return summaries.tail_turnarounds(tables.flights(spark, data_dir))
+
+
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often late arrivals make an airplane's next leg depart late, per carrier and month."""
+    return summaries.delay_propagation(tables.flights(spark, data_dir))
