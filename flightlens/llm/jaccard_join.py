@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.graph import components
-from flightlens.llm.texts import id_and_text, map_rows, window_hashes, word_hashes
+from flightlens.llm.texts import id_and_text, map_rows, window_hashes, word_hashes, written
 
 SAMPLE = 192
 CHECK = 64
@@ -108,10 +108,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     links, itself included), a row for each input row. Null and empty texts have no
     shingles and link with nothing. Rows that share a doc_id are judged by their own texts.
     """
-    sketches = _sketches(documents, width).checkpoint()
+    sketches = written(_sketches(documents, width))
     filled = sketches.filter("size > 0")
     classes = filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.first("check").alias("check"))
-    prefixes = _prefixes(classes, threshold).checkpoint()
+    prefixes = written(_prefixes(classes, threshold))
     compared = prefixes.select("class").distinct()
     checks = classes.join(compared, "class").select("class", "check", _needed(F.col("size"), CHECK, threshold).alias("needed"))
 
@@ -124,17 +124,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
         rows = pd.DataFrame({"class": own, "all": [s.astype(np.int64) for s in found]})
         return rows[rows["class"].to_numpy(np.int64) == batch["class"].to_numpy(np.int64)]
 
-    sets = map_rows(texts.select("class", "text"), whole, "class long, all array<long>").dropDuplicates(["class"]).checkpoint()
+    sets = written(map_rows(texts.select("class", "text"), whole, "class long, all array<long>").dropDuplicates(["class"]))
 
     centre = F.min_by("class", F.xxhash64("token", "class"))
     centres = prefixes.groupBy("token").agg(centre.alias("b"))
     near = prefixes.filter(F.col("rank") < CENTRES).join(centres, "token").filter("class != b")
     pairs = near.select(F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct()
-    links = _similar(pairs, checks, sets, threshold).checkpoint()
+    links = written(_similar(pairs, checks, sets, threshold))
 
     found = components(links)
     placed = prefixes.join(found.withColumnRenamed("id", "class"), "class", "left").select("token", "class", F.coalesce("component", "class").alias("component"))
-    placed = placed.checkpoint()
+    placed = written(placed)
     main = placed.groupBy("token").agg(F.min_by("component", F.xxhash64("token", "class")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     placed_open = placed.join(main.filter("low != high").select("token", "main"), "token")
     apart = placed_open.filter("component != main").select("token", F.col("class").alias("x"), F.col("component").alias("cx"))

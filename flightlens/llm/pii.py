@@ -16,7 +16,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from flightlens.llm.texts import id_and_text, map_rows
+from flightlens.llm.texts import add_from_text, id_and_text, map_rows
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -167,3 +167,8 @@ def mask(text: str) -> str:
             out += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)
     return "".join([*out, text[done:]])
+
+
+def mask_personal_data(documents: DataFrame) -> DataFrame:
+    """Documents with personal data in their texts replaced by its kind in brackets; null text becomes empty."""
+    return add_from_text(documents, lambda text: (mask(text),), "text string")

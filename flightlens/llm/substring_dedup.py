@@ -21,7 +21,6 @@ windows repeat.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.texts import covered, id_and_text, map_rows, sliding_min, window_hashes, word_hashes
+from flightlens.llm.texts import covered, id_and_text, map_rows, sliding_min, window_hashes, word_hashes, written
 
 PREFIX = 10
 GROUP_LIMIT = 500
@@ -150,7 +149,7 @@ def repeated_windows(texts: DataFrame, window: int = 50, group_limit: int = GROU
     shared = shared.filter("a < b").select("anchor", (F.col("n") > group_limit).alias("large"))
     of_document = anchors.join(shared, "anchor").groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "large")).alias("found"))
     with_anchors = texts.join(of_document, KEY).select(*KEY, "text", "found.anchor", "found.large")
-    suffixes = _suffix_rows(with_anchors, window).checkpoint()
+    suffixes = written(_suffix_rows(with_anchors, window))
     repeats = _tree_repeats(suffixes, window).unionByName(_node_repeats(suffixes))
     starts = repeats.groupBy(*KEY).agg(F.collect_set("start").alias("starts"), F.lit(False).alias("copy"))
     whole = copies.select(*KEY, F.array().cast("array<int>").alias("starts"), F.lit(True).alias("copy"))
@@ -161,32 +160,30 @@ def remove_repeats(documents: DataFrame, window: int = 50, group_limit: int = GR
     """Documents without the words of repeated windows.
 
     A window is ``window`` consecutive words; each word of a window that also
-    starts in a document with a smaller doc_id goes, judged on the input.
-    Returns doc_id, n_words, n_removed and text: the input text itself where nothing
-    was removed, else the kept words joined by spaces. One row for each input row.
-    Null text counts as empty. Rows with the same doc_id don't count as repeats of
-    each other; rows without doc_id are kept whole.
+    starts in a document with a smaller doc_id goes, judged on the input. Returns
+    the columns of ``documents``, with n_words and n_removed. Where nothing was
+    removed, text is as it was (null: empty), else the kept words joined by spaces.
+    Rows with the same doc_id don't count as repeats of each other; rows without
+    doc_id are kept whole.
     """
-    texts = id_and_text(documents).withColumn("row", F.xxhash64("text"))
-    known = texts.filter(F.col("doc_id").isNotNull())
+    row = F.xxhash64(F.coalesce("text", F.lit(""))).alias("row")
+    known = id_and_text(documents).filter(F.col("doc_id").isNotNull()).withColumn("row", F.xxhash64("text"))
     repeats = repeated_windows(known, window, group_limit)
-    rows = texts.join(repeats, KEY, "left")
+    inputs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row, F.struct("*").alias("input"))
 
-    def cut(batch: pd.DataFrame) -> pd.DataFrame:
+    @F.pandas_udf("n_words long, n_removed long, text string")
+    def cut(texts: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.DataFrame:
         out = []
-        for doc, text, starts, copy in batch.itertuples(index=False):
-            words = text.encode().split()
-            removed = 0
-            if len(words) >= window and copy is not None and (copy or len(starts)):
-                gone = np.ones(len(words), bool) if copy else covered(np.asarray(starts, np.int64), window, len(words))
+        for text, own, copy in zip(texts, starts, copies, strict=True):
+            words, removed = text.encode().split(), 0
+            if len(words) >= window and own is not None:
+                gone = np.ones(len(words), bool) if copy else covered(np.asarray(own, np.int64), window, len(words))
                 removed = int(gone.sum())
                 text = b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g).decode()
-            out.append((doc, len(words), removed, text))
-        return pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "text"])
-
-    return map_rows(rows.select("doc_id", "text", "starts", "copy"), cut, "doc_id long, n_words long, n_removed long, text string")
-
+            out.append((len(words), removed, text))
+        return pd.DataFrame(out, columns=["n_words", "n_removed", "text"])
 
-def kept_digest(text: str) -> str:
-    """SHA-256 of a text's words joined by single spaces."""
-    return hashlib.sha256(b" ".join(text.encode().split())).hexdigest()
+    joined = inputs.join(repeats, KEY, "left")
+    done = joined.select("input", cut(F.coalesce("input.text", F.lit("")), "starts", F.coalesce("copy", F.lit(False))).alias("cut"))
+    kept = [F.col("input")[c].alias(c) for c in documents.columns if c not in ("text", "n_words", "n_removed")]
+    return done.select(*kept, "cut.text", "cut.n_words", "cut.n_removed")

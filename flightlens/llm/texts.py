@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.session import checkpoint_root
+
 #: Entries after which a worker's word table starts afresh, so that its memory stays bounded.
 WORD_CACHE = 1_000_000
 
@@ -37,6 +39,28 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def add_from_text(documents: DataFrame, function: Callable[[str], tuple], fields: str) -> DataFrame:
+    """All columns of ``documents`` and the fields that ``function`` makes of its text (null: empty).
+
+    Fields replace columns of the same name.
+    """
+    names = [field.split()[0] for field in fields.split(",")]
+
+    @F.pandas_udf(fields)
+    def run(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([function(t) for t in texts], columns=names)
+
+    made = documents.select(F.struct("*").alias("input"), run(F.coalesce("text", F.lit(""))).alias("made"))
+    kept = [F.col("input")[c].alias(c) for c in documents.columns if c not in names]
+    return made.select(*kept, "made.*")
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder, so that lost executors don't cost earlier steps."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
