@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.graph import components
-from flightlens.llm.texts import id_and_text, map_rows, window_hashes, word_hashes, written
+from flightlens.llm.texts import id_and_text, likely_in, map_rows, window_hashes, word_hashes, written
 
 SAMPLE = 192
 CHECK = 64
@@ -81,8 +81,8 @@ def _needed(size: Column, sample: int, threshold: float) -> Column:
 def _prefixes(classes: DataFrame, threshold: float) -> DataFrame:
     """(token, class, rank) for tokens that may bring similar classes together, rarest first."""
     tokens = classes.select("class", "size", F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").count().filter("count > 1")
-    shared = tokens.join(common, "token").groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("found"))
+    common = written(tokens.groupBy("token").count().filter("count > 1"))
+    shared = likely_in(tokens, "token", common).join(common, "token").groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("found"))
     length = F.size("found") - _needed(F.col("size"), SAMPLE, threshold) + 1
     kept = shared.filter(length > 0).select("class", F.posexplode(F.slice("found", F.lit(1), length)).alias("rank", "t"))
     return kept.select(F.col("t.token").alias("token"), "class", "rank")
@@ -98,7 +98,7 @@ def _similar(pairs: DataFrame, checks: DataFrame, sets: DataFrame, threshold: fl
         pairs = pairs.join(sets.select(F.col("class").alias(end), F.col("all").alias(f"all_{end}")), end)
     both = F.size(F.array_intersect("all_a", "all_b"))
     percent = round(100 * threshold)
-    return pairs.filter(100 * both >= percent * (F.size("all_a") + F.size("all_b") - both)).select("a", "b")
+    return pairs.filter(100 * both >= percent * (F.size("all_a") + F.size("all_b") - both)).select("a", "b").distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -108,15 +108,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     links, itself included), a row for each input row. Null and empty texts have no
     shingles and link with nothing. Rows that share a doc_id are judged by their own texts.
     """
-    sketches = written(_sketches(documents, width))
+    drawn = _sketches(documents, width)
+    # Only one copy of each class's tokens is written; sketching twice is cheaper than a second one.
+    sketches = written(drawn.select("doc_id", "class", "size"))
     filled = sketches.filter("size > 0")
-    classes = filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.first("check").alias("check"))
+    first = [F.first(c).alias(c) for c in ("size", "tokens", "check")]
+    classes = written(drawn.filter("size > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), *first))
     prefixes = written(_prefixes(classes, threshold))
     compared = prefixes.select("class").distinct()
-    checks = classes.join(compared, "class").select("class", "check", _needed(F.col("size"), CHECK, threshold).alias("needed"))
-
-    members = classes.join(compared, "class").select("doc_id", "class")
-    texts = id_and_text(documents).join(members, "doc_id")
+    members = written(classes.join(compared, "class").select("doc_id", "class", "check", _needed(F.col("size"), CHECK, threshold).alias("needed")))
+    checks = members.drop("doc_id")
+    texts = likely_in(id_and_text(documents), "doc_id", members).join(members.select("doc_id", "class"), "doc_id")
 
     def whole(batch: pd.DataFrame) -> pd.DataFrame:
         found = [shingles(t, width) for t in batch["text"]]
@@ -124,7 +126,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
         rows = pd.DataFrame({"class": own, "all": [s.astype(np.int64) for s in found]})
         return rows[rows["class"].to_numpy(np.int64) == batch["class"].to_numpy(np.int64)]
 
-    sets = written(map_rows(texts.select("class", "text"), whole, "class long, all array<long>").dropDuplicates(["class"]))
+    sets = written(map_rows(texts.select("class", "text"), whole, "class long, all array<long>"))
 
     centre = F.min_by("class", F.xxhash64("token", "class"))
     centres = prefixes.groupBy("token").agg(centre.alias("b"))

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.texts import covered, id_and_text, map_rows, sliding_min, window_hashes, word_hashes, written
+from flightlens.llm.texts import covered, id_and_text, likely_in, map_rows, sliding_min, window_hashes, word_hashes, written
 
 PREFIX = 10
 GROUP_LIMIT = 500
@@ -148,7 +148,8 @@ def repeated_windows(texts: DataFrame, window: int = 50, group_limit: int = GROU
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
     shared = shared.filter("a < b").select("anchor", (F.col("n") > group_limit).alias("large"))
     of_document = anchors.join(shared, "anchor").groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "large")).alias("found"))
-    with_anchors = texts.join(of_document, KEY).select(*KEY, "text", "found.anchor", "found.large")
+    of_document = written(of_document)
+    with_anchors = likely_in(texts, "doc_id", of_document).join(of_document, KEY).select(*KEY, "text", "found.anchor", "found.large")
     suffixes = written(_suffix_rows(with_anchors, window))
     repeats = _tree_repeats(suffixes, window).unionByName(_node_repeats(suffixes))
     starts = repeats.groupBy(*KEY).agg(F.collect_set("start").alias("starts"), F.lit(False).alias("copy"))

@@ -61,6 +61,20 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def likely_in(frame: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may be in ``keys``, a frame with that column; a cheap step before the real join.
+
+    A bitmap of the keys' hashes is broadcast: 2^18 words of 64 bits, whatever the
+    number of keys. With very many keys it passes most rows, and the join does the work.
+    """
+    place = F.xxhash64(column).bitwiseAND((1 << 24) - 1)
+    word, bit = F.shiftright(place, 6).alias("_word"), F.expr("shiftleft(1L, cast(_place & 63 as int))")
+    bitmap = keys.select(place.alias("_place")).select(F.shiftright("_place", 6).alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    placed = frame.withColumn("_place", place).withColumn("_word", word)
+    found = placed.join(F.broadcast(bitmap), "_word").filter(F.col("_bits").bitwiseAND(bit) != 0)
+    return found.select(*frame.columns)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
