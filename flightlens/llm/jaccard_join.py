@@ -16,9 +16,9 @@ What passes is compared by all its tokens. For classes larger than a sample the
 least number of shared tokens is a tail bound: a pair at the threshold is missed
 with a probability below 1e-12, like that of a hash collision. Smaller ones are exact.
 
-A group of thousands of near copies is not compared pair by pair. Each class is
-first compared with a few centres, members picked at random for each token.
-After that only classes of different components are compared.
+A group of thousands of near copies is not compared pair by pair. Its classes are
+first compared with centres, members picked at random for each token. After
+``ROUNDS`` of this only classes of different components are compared.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from flightlens.llm.graph import components
 from flightlens.llm.texts import id_and_text, likely_in, map_rows, window_hashes, word_hashes, written
 
-SAMPLE = 192
+SAMPLE = 256
 CHECK = 64
-#: Prefix tokens, rarest first, whose centres a class is compared with.
-CENTRES = 3
+#: Times that classes are compared with centres before all that is left is compared.
+ROUNDS = 2
 #: -ln of the probability with which a pair at the threshold may be missed.
 CERTAINTY = 27.6
 
@@ -79,13 +79,13 @@ def _needed(size: Column, sample: int, threshold: float) -> Column:
 
 
 def _prefixes(classes: DataFrame, threshold: float) -> DataFrame:
-    """(token, class, rank) for tokens that may bring similar classes together, rarest first."""
+    """(token, class, from_end) for tokens that may bring similar classes together; from_end is 0 for the commonest."""
     tokens = classes.select("class", "size", F.explode("tokens").alias("token"))
     common = written(tokens.groupBy("token").count().filter("count > 1"))
     shared = likely_in(tokens, "token", common).join(common, "token").groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("found"))
     length = F.size("found") - _needed(F.col("size"), SAMPLE, threshold) + 1
-    kept = shared.filter(length > 0).select("class", F.posexplode(F.slice("found", F.lit(1), length)).alias("rank", "t"))
-    return kept.select(F.col("t.token").alias("token"), "class", "rank")
+    kept = shared.filter(length > 0).select("class", F.posexplode(F.reverse(F.slice("found", F.lit(1), length))).alias("from_end", "t"))
+    return kept.select(F.col("t.token").alias("token"), "class", "from_end")
 
 
 def _similar(pairs: DataFrame, checks: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -101,6 +101,37 @@ def _similar(pairs: DataFrame, checks: DataFrame, sets: DataFrame, threshold: fl
     return pairs.filter(100 * both >= percent * (F.size("all_a") + F.size("all_b") - both)).select("a", "b").distinct()
 
 
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
+
+
+def _with_centres(rows: DataFrame, seed: int) -> DataFrame:
+    """Each class with a random member of each of its tokens, if that is of another component."""
+    centre = F.min_by(F.struct(F.col("class").alias("centre"), F.col("component").alias("of")), F.xxhash64("token", "class", F.lit(seed)))
+    centres = rows.groupBy("token").agg(centre.alias("c")).select("token", "c.*")
+    return _pairs(rows.join(centres, "token").filter("component != of"), "class", "centre")
+
+
+def _open_tokens(prefixes: DataFrame, links: DataFrame) -> DataFrame:
+    """(token, class, component) for tokens that still occur in several components."""
+    found = components(links).withColumnRenamed("id", "class")
+    placed = written(prefixes.join(found, "class", "left").select("token", "class", F.coalesce("component", "class").alias("component")))
+    several = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    return written(placed.join(several.select("token"), "token"))
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """All pairs of classes that share a token but not a component.
+
+    One component of each token, most likely its largest, is only compared with the others.
+    """
+    main = placed.groupBy("token").agg(F.min_by("component", F.xxhash64("token", "class")).alias("main"))
+    rows = placed.join(main, "token")
+    others = rows.select("token", F.col("class").alias("y"), F.col("component").alias("of_y"), (F.col("component") == F.col("main")).alias("in_main"))
+    outside = rows.filter("component != main").select("token", F.col("class").alias("x"), F.col("component").alias("of_x"))
+    return _pairs(outside.join(others, "token").filter("of_x != of_y and (in_main or x < y)"), "x", "y")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -128,22 +159,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
 
     sets = written(map_rows(texts.select("class", "text"), whole, "class long, all array<long>"))
 
-    centre = F.min_by("class", F.xxhash64("token", "class"))
-    centres = prefixes.groupBy("token").agg(centre.alias("b"))
-    near = prefixes.filter(F.col("rank") < CENTRES).join(centres, "token").filter("class != b")
-    pairs = near.select(F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct()
-    links = written(_similar(pairs, checks, sets, threshold))
-
-    found = components(links)
-    placed = prefixes.join(found.withColumnRenamed("id", "class"), "class", "left").select("token", "class", F.coalesce("component", "class").alias("component"))
-    placed = written(placed)
-    main = placed.groupBy("token").agg(F.min_by("component", F.xxhash64("token", "class")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    placed_open = placed.join(main.filter("low != high").select("token", "main"), "token")
-    apart = placed_open.filter("component != main").select("token", F.col("class").alias("x"), F.col("component").alias("cx"))
-    others = placed_open.select("token", F.col("class").alias("y"), F.col("component").alias("cy"), (F.col("component") == F.col("main")).alias("in_main"))
-    crossing = apart.join(others, "token").filter("cx != cy and (in_main or x < y)")
-    pairs = crossing.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-    links = links.unionByName(_similar(pairs, checks, sets, threshold))
+    # Near copies have their common tokens in common, so these reach the same few centres.
+    common = prefixes.filter("from_end < 3").select("token", "class", F.col("class").alias("component"))
+    links = written(_similar(_with_centres(common, 0), checks, sets, threshold))
+    for seed in range(1, ROUNDS):
+        placed = _open_tokens(prefixes, links)
+        links = written(links.unionByName(_similar(_with_centres(placed, seed), checks, sets, threshold)))
+    placed = _open_tokens(prefixes, links)
+    links = links.unionByName(_similar(_apart(placed), checks, sets, threshold))
 
     found = components(links).withColumnRenamed("id", "class")
     joined = filled.select("doc_id", "class").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
