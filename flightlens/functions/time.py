@@ -75,9 +75,10 @@ def at_clock(date, clock) -> Column:
 
 
 def next_day_if_before(arrival, departure) -> Column:
-    """Move an arrival one day later when it is strictly before the departure."""
+    """Move an arrival 24 hours later when it is strictly before the departure, in any session time zone."""
     arr, dep = as_col(arrival), as_col(departure)
-    return F.when(arr < dep, arr + F.expr("INTERVAL 1 DAY")).otherwise(arr)
+    later = F.timestamp_micros(F.unix_micros(arr) + SECONDS_PER_DAY * 1_000_000)
+    return F.when(arr < dep, later).otherwise(arr)
 
 
 def is_overnight(arrival, departure) -> Column:
@@ -111,5 +112,5 @@ def day_bounds(iso_date: str) -> tuple[Column, Column]:
     A full timestamp argument is cut to its date.
     """
     day = iso_date.strip()[:10]
-    start = midnight(F.lit(day).cast("date"))
-    return start, start + F.expr("INTERVAL 1 DAY")
+    date = F.lit(day).cast("date")
+    return midnight(date), midnight(F.date_add(date, 1))

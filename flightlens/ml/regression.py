@@ -25,7 +25,8 @@ def regression_pipeline(reg_param: float = 0.01) -> Pipeline:
     hot = [f"{c}_vec" for c in CATEGORY_INPUTS]
     return Pipeline(stages=[
         StringIndexer(inputCols=CATEGORY_INPUTS, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="keep"),
+        # The indexer gives unseen values the last index, which the encoder leaves out: all zero.
+        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=[*NUMERIC_INPUTS, *hot], outputCol="reg_features"),
         # L-BFGS costs grow linearly with the number of one-hot columns; the
         # normal equations would build a dense square matrix of them.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from flightlens.functions.delay import delay_class
 from flightlens.functions.time import at_clock, calendar_fields, is_overnight, \
     next_day_if_before, parse_flight_date
-from flightlens.operators.ranking import grouped_positions
 
 
 def route_distances(flights: DataFrame) -> DataFrame:
@@ -279,9 +278,8 @@ def consecutive_legs(flights: DataFrame) -> DataFrame:
 
     Legs are ordered by scheduled departure within (TailNum, day). Cancelled
     legs and legs without a tail, date or both scheduled times are left out.
-    Legs are numbered by a range-partitioned sort and paired with an
-    equi-join on the position, so a tail that holds a large share of all rows
-    is still spread over tasks.
+    What one airplane flies in a day is bounded by the clock, so a window over
+    (TailNum, day) takes one shuffle and no large group.
     """
     date = parse_flight_date("FlightDate")
     dep = at_clock(date, "CRSDepTime")
@@ -294,11 +292,13 @@ def consecutive_legs(flights: DataFrame) -> DataFrame:
     # schedule and route still have one previous leg whatever the partitioning.
     order = [F.col(c).asc_nulls_first() for c in ["dep", "arr", "Carrier", "FlightNum", "Origin", "Dest",
                                                   "DepDelay", "ArrDelay", "Year", "Month"]]
-    numbered = grouped_positions(legs, ["TailNum", "day"], order, position="leg")
-    previous = numbered.select("TailNum", "day", (F.col("leg") + 1).alias("leg"),
-                               F.col("arr").alias("prev_arr"), F.col("Dest").alias("prev_dest"),
-                               F.col("ArrDelay").alias("prev_arr_delay"))
-    return numbered.join(previous, ["TailNum", "day", "leg"])
+    of_day = Window.partitionBy("TailNum", "day").orderBy(*order)
+    return (legs.withColumns({
+        "leg": F.row_number().over(of_day),
+        "prev_arr": F.lag("arr").over(of_day),
+        "prev_dest": F.lag("Dest").over(of_day),
+        "prev_arr_delay": F.lag("ArrDelay").over(of_day),
+    }).where(F.col("leg") > 1))
 
 
 def tail_turnarounds(flights: DataFrame) -> DataFrame:

@@ -146,13 +146,6 @@ def coerce_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.coerce_form_requests(tables.prediction_tasks(spark, data_dir))
 
 
-def prepare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scorable requests with distance and calendar fields."""
-    good, _ = requests.prepare_requests(tables.prediction_tasks(spark, data_dir),
-                                        tables.flights(spark, data_dir))
-    return good
-
-
 def daily_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queued requests per day and carrier."""
     return requests.daily_request_volume(tables.prediction_tasks(spark, data_dir))

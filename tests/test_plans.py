@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from flightlens.operators import messages
+from flightlens.operators import messages, requests
 from flightlens.plans import reports
 from flightlens.sources import tables
 
@@ -15,7 +15,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["route_delay_stats", "search_flights", "prepare_requests",
+@pytest.mark.parametrize("name", ["route_delay_stats", "search_flights", "unknown_route_requests",
                                   "validate_request_messages", "lookup_flight", "airport_daily_traffic"])
 def test_no_python_evaluation(spark, sf01, name):
     text = plan(getattr(reports, name)(spark, sf01))
@@ -71,3 +71,9 @@ def test_feature_export_parts_follow_the_sort_order(spark, sf001, scratch_dir):
         for r in read_jsonl(spark, part, FEATURE_SCHEMA).collect():
             keys.append(tuple((r[c] is not None, r[c]) if r[c] is not None else (False, 0) for c in FEATURE_ORDER))
     assert keys and keys == sorted(keys)
+
+
+def test_request_preparation_has_no_python_evaluation(spark, sf01):
+    good, rejects = requests.prepare_requests(tables.prediction_tasks(spark, sf01), tables.flights(spark, sf01))
+    for frame in (good, rejects):
+        assert "Python" not in plan(frame) and "Pandas" not in plan(frame)
