@@ -81,7 +81,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordTable(dict):
-    """Maps a word to ``function(word)``, computed at its first use; emptied between texts when full."""
+    """Maps a word to ``function(word)``, computed at its first use; emptied between texts when full.
+
+    A worker outlives its tasks, so the table that an earlier step has filled is emptied when another comes into use.
+    """
+
+    in_use: WordTable | None = None
 
     def __init__(self, function: Callable[[bytes], object], limit: int = WORD_CACHE):
         super().__init__()
@@ -92,6 +97,10 @@ class WordTable(dict):
         return value
 
     def of(self, words: list[bytes]) -> Iterator[object]:
+        if WordTable.in_use is not self:
+            if WordTable.in_use is not None:
+                WordTable.in_use.clear()
+            WordTable.in_use = self
         if len(self) > self.limit:
             self.clear()
         return map(self.__getitem__, words)
