@@ -33,7 +33,7 @@ QUEUES = 63
 @lru_cache(maxsize=4)
 def _word_ids(path: str) -> WordTable:
     own = transducer(path)
-    return WordTable(lambda word: np.array(own.ids(word), "<u2").tobytes())
+    return WordTable(lambda word: np.array(own.ids(word), "<u2").tobytes(), 700_000)
 
 
 def _tokenized(documents: DataFrame, path: str) -> DataFrame:

@@ -33,7 +33,7 @@ from flightlens.llm.texts import covered, id_and_text, likely_in, map_rows, slid
 PREFIX = 10
 GROUP_LIMIT = 500
 #: Words that one in-memory tree holds, apart from its last group.
-TREE_WORDS = 1_000_000
+TREE_WORDS = 300_000
 
 KEY = ["doc_id", "row"]
 

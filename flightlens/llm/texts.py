@@ -106,7 +106,8 @@ class WordTable(dict):
         return map(self.__getitem__, words)
 
 
-_hashes = WordTable(xxhash.xxh3_64_intdigest)
+#: Hashing a word again is cheap, so this table may be small.
+_hashes = WordTable(xxhash.xxh3_64_intdigest, 300_000)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
