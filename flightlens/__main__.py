@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from flightlens.plans import batch, model_jobs, reports, stream_jobs
+from flightlens.plans import batch, model_jobs, model_watch, reports, stream_jobs
 from flightlens.session import build_session
 
-MODULES = (reports, model_jobs, batch, stream_jobs)
+MODULES = (reports, model_jobs, model_watch, batch, stream_jobs)
 
 
 def find_job(name: str):

@@ -31,12 +31,15 @@ RAW_FEATURE_COLUMNS = ["FlightNum", "FlightDate", "Carrier", "Origin", "Dest", "
                        "ArrDelay", "CRSDepTime", "CRSArrTime"]
 
 
-def training_rows(flights: DataFrame) -> DataFrame:
-    """The feature table: one row per usable flight, duplicates kept, no sampling."""
+def training_rows(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The feature table: one row per usable flight, duplicates kept, no sampling.
+
+    ``keep`` names raw columns to carry along.
+    """
     date = parse_flight_date("FlightDate")
     known = (flights.where(F.col("DepDelay").isNotNull() & F.col("ArrDelay").isNotNull())
              .select("FlightNum", date.alias("FlightDate"), "Carrier", "Origin", "Dest", "Distance",
-                     "DepDelay", "ArrDelay", "CRSDepTime", "CRSArrTime")
+                     "DepDelay", "ArrDelay", "CRSDepTime", "CRSArrTime", *keep)
              .where(F.col("FlightDate").isNotNull()))
     cal = calendar_fields("FlightDate")
     dep = at_clock("FlightDate", "CRSDepTime")
@@ -48,6 +51,7 @@ def training_rows(flights: DataFrame) -> DataFrame:
         "Carrier", "Origin", "Dest", "Distance", "DepDelay", "ArrDelay",
         dep.alias("CRSDepTime"),
         next_day_if_before(arr, dep).alias("CRSArrTime"),
+        *keep,
     )
 
 
@@ -99,10 +103,10 @@ def split_training_rows(flights: DataFrame, test_fraction: float, seed: int) ->
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's default parallelism when they sit in fewer partitions.
+    """Spread rows evenly over the cluster's default parallelism.
 
     Iterative fits pass over their input many times; a few large input files
-    would otherwise keep most cores idle on every pass.
+    would otherwise keep most cores idle on every pass. Rows are dealt by their
+    content, so the number of input files does not change a fitted model.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*df.columns))

@@ -176,7 +176,6 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                                         tables.flights(spark, data_dir))
     path = f"{new_run_dir(spark, 'model_roundtrip')}/model"
     classifier.save_model(model, path)
-    classifier.save_model(model, path)
     reloaded = classifier.load_model(path)
     before = classifier.score(model, good).select("RequestId", F.col("Prediction").alias("before"))
     after = classifier.score(reloaded, good).select("RequestId", F.col("Prediction").alias("after"))

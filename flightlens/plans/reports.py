@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import fleet, messages, pages, requests, search, summaries
+from flightlens.ml import features
+from flightlens.operators import connections, drift, fleet, messages, pages, requests, rotations, search, summaries
 from flightlens.sources import tables
 
 
@@ -279,3 +280,26 @@ def tail_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often late arrivals make an airplane's next leg depart late, per carrier and month."""
     return summaries.delay_propagation(tables.flights(spark, data_dir))
+
+
+# --- rotations, connections and drift ----------------------------------------
+
+def late_aircraft_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of each leg's late-aircraft delay that the previous leg and the turnaround explain."""
+    return rotations.late_aircraft_attribution(tables.rotation_legs(spark, data_dir))
+
+
+def trace_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs whose lateness later legs inherited, with what it cost them."""
+    return rotations.trace_delay_chains(tables.rotation_legs(spark, data_dir))
+
+
+def suggest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest one-stop connection of every request whose route was never flown."""
+    return connections.suggest_connections(tables.prediction_tasks(spark, data_dir), tables.flights(spark, data_dir))
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the requests' carriers, airports, routes and delays differ from the training rows'."""
+    return drift.request_drift(requests.coerce_form_requests(tables.prediction_tasks(spark, data_dir)),
+                               features.training_rows(tables.flights(spark, data_dir)))

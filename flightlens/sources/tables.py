@@ -21,6 +21,13 @@ FLIGHTS_SCHEMA = (
     "NASDelay DOUBLE, SecurityDelay DOUBLE, LateAircraftDelay DOUBLE"
 )
 
+# On-time records of airplanes flying connected legs, each with an id of its own.
+ROTATION_LEGS_SCHEMA = (
+    "record_id BIGINT, FlightDate STRING, Carrier STRING, TailNum STRING, FlightNum STRING, Origin STRING, "
+    "Dest STRING, CRSDepTime STRING, CRSArrTime STRING, DepDelay DOUBLE, ArrDelay DOUBLE, Cancelled DOUBLE, "
+    "Diverted DOUBLE, LateAircraftDelay DOUBLE"
+)
+
 # Aircraft registry, one row per registration.
 AIRPLANES_SCHEMA = (
     "TailNum STRING, Owner STRING, OwnerState STRING, Manufacturer STRING, Model STRING, "
@@ -64,6 +71,7 @@ PAGE_VIEWS_SCHEMA = (
 
 SCHEMAS = {
     "flights": FLIGHTS_SCHEMA,
+    "rotation_legs": ROTATION_LEGS_SCHEMA,
     "airplanes": AIRPLANES_SCHEMA,
     "airlines": AIRLINES_SCHEMA,
     "prediction_tasks": PREDICTION_TASKS_SCHEMA,
@@ -83,6 +91,10 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flights")
 
 
+def rotation_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rotation_legs")
+
+
 def airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airplanes")
 
