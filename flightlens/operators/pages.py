@@ -56,7 +56,7 @@ def list_route_flights(views: DataFrame, flights: DataFrame) -> DataFrame:
     counts = day.groupBy(*key).agg(F.count(F.lit(1)).alias("flight_count"))
     ranked = grouped_positions(day, key, order).join(counts, key)
     joined = v.join(ranked, ["Origin", "Dest", "_date"], "left")
-    return joined.select("view_id", "position",
+    return joined.select("view_id", F.col("position").cast("int").alias("position"),
                          F.coalesce("flight_count", F.lit(0)).cast("long").alias("flight_count"),
                          *shown)
 

@@ -6,33 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def asc_nulls_last(cols: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
-
-
-def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
-                    position: str = "position", salt_buckets: int = 32) -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, numbered from 1.
-
-    With a constant ``k`` up to Spark's window group limit threshold, the
-    optimizer keeps a partial top-k per task before the shuffle, so a group
-    holding a third of all rows never reaches one task whole. Larger ``k``
-    first spreads each group over salted sub-groups that keep their own top
-    ``k``; only those survivors (at most ``salt_buckets * k`` per group) are
-    ranked per group. Both ways are exact.
-    """
-    spark = df.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if k > threshold:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-        df = (df.withColumn("_salt", salt)
-              .withColumn("_rn", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
-              .where(F.col("_rn") <= k)
-              .drop("_salt", "_rn"))
-    ranked = df.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(position) <= k)
-
-
 def page_positions(requests: DataFrame, start: str, size: int) -> DataFrame:
     """One row per requested position: ``start + 1`` to ``start + size``."""
     return requests.withColumn(
@@ -60,7 +33,7 @@ def global_positions(df: DataFrame, order: list[Column], position: str = "positi
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(position, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(position, F.col("_offset") + F.col("_local"))
             .drop("_part", "_local", "_offset"))
 
 
@@ -89,14 +62,5 @@ def grouped_positions(df: DataFrame, group: list[str], order: list[Column], posi
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = firsts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (numbered.join(offsets, ["_part", *group])
-            .withColumn(position, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int"))
+            .withColumn(position, F.col("_offset") + F.col("_id") - F.col("_first") + 1)
             .drop("_id", "_part", "_first", "_offset"))
-
-
-def paginate(df: DataFrame, order: list[Column], start: int, size: int) -> DataFrame:
-    """Rows ``start + 1`` to ``start + size`` of ``df`` in a total ``order`` (one page of one listing).
-
-    ``orderBy().offset().limit()`` keeps only ``start + size`` rows per task;
-    the order must be total, or pages may overlap.
-    """
-    return df.orderBy(*order).offset(start).limit(size)

@@ -213,12 +213,6 @@ def flight_search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                        tables.flights(spark, data_dir))
 
 
-def search_relevance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested page of every flight search, most relevant matches first."""
-    return search.search_relevance_ranking(tables.flight_searches(spark, data_dir),
-                                           tables.flights(spark, data_dir))
-
-
 def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of five airplanes for every logged airplane search."""
     return search.search_airplanes(tables.airplane_searches(spark, data_dir),

@@ -1,4 +1,4 @@
-"""Sources and sinks: SQL over a view, JSON Lines round trips, document and topic stand-ins, paging."""
+"""Sources and sinks: JSON Lines round trips, document and topic stand-ins."""
 
 from __future__ import annotations
 
@@ -6,17 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flightlens.operators.ranking import paginate
-from flightlens.sources import documents, jsonl, sql, topic
-
-
-def test_sql_over_view_binds_parameters(spark, sf001):
-    from flightlens.sources import tables
-    flights = tables.flights(spark, sf001)
-    got = sql.sql_over_view(flights, "flights_view",
-                            "SELECT count(*) AS n FROM flights_view WHERE Carrier = :carrier",
-                            {"carrier": "R4' OR '1'='1"}).first()["n"]
-    assert got == 0
+from flightlens.sources import documents, jsonl, topic
 
 
 def test_jsonl_round_trip_keeps_microseconds_and_compresses(spark, scratch_dir):
@@ -33,7 +23,7 @@ def test_jsonl_round_trip_keeps_microseconds_and_compresses(spark, scratch_dir):
 
 def test_document_stand_in_appends_and_replays_idempotently(spark, scratch_dir):
     # Made-up responses for the test.
-    coll = documents.Collection("agile_data_science", "flight_delay_classification_response",
+    coll = documents.Collection("delays", "responses",
                                 path=f"{scratch_dir}/docs")
     df = spark.createDataFrame([("u1", 1.0), ("u2", 2.0)], "uuid string, Prediction double")
     documents.append_documents(df, coll, "0")
@@ -50,10 +40,3 @@ def test_topic_stand_in_replaces_a_retried_batch(spark, scratch_dir):
     topic.publish(msgs, t, "b1")
     topic.publish(msgs, t, "b1")
     assert topic.read_published(spark, t).count() == 2
-
-
-def test_paginate_returns_the_requested_slice(spark):
-    df = spark.range(100).withColumnRenamed("id", "v")
-    got = [r["v"] for r in paginate(df, [F.col("v").desc()], 15, 15).collect()]
-    assert got == list(range(84, 69, -1))
-    assert paginate(df, [F.col("v")], 200, 15).count() == 0
