@@ -84,19 +84,17 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
-def rewrite(text: str) -> tuple[str, list[int], list[int], list[bool]]:
-    """The text without disguises; for each character the start and end of its source, and whether it was changed."""
+def rewrite(text: str) -> tuple[str, list[int], list[int]]:
+    """The text without disguises, and for each character the start and end of its source."""
     out: list[str] = []
     starts: list[int] = []
     ends: list[int] = []
-    changed: list[bool] = []
 
     def put(characters: str, start: int, end: int) -> None:
         for c in characters:
             out.append(c)
             starts.append(start)
             ends.append(end)
-            changed.append(True)
 
     done = 0
     for match in [*_RULES.finditer(text), None]:
@@ -104,7 +102,6 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[bool]]:
         out.extend(text[done:start])
         starts.extend(range(done, start))
         ends.extend(range(done + 1, start + 1))
-        changed.extend([False] * (start - done))
         if match is None:
             break
         done = match.end()
@@ -115,20 +112,22 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[bool]]:
             put(_FOLD.get(match[0], match[0]), start, done)
         else:
             put("@" if match.lastgroup == "at" else ".", start, done)
-    return "".join(out), starts, ends, changed
+    return "".join(out), starts, ends
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that only shows after rewriting, as spans of the original text."""
+    """Personal data that only shows in full after rewriting, as spans of the original text.
+
+    A plain span of the same kind may hold a part of one, but not all of it.
+    """
     if not _RULES.search(text):
         return []
-    clear, starts, ends, changed = rewrite(text)
-    found = []
+    clear, starts, ends = rewrite(text)
+    found, known = [], set(plain)
     for kind, start, end in plain_spans(clear):
-        if any(changed[start:end]):
-            span = Span(kind, starts[start], ends[end - 1])
-            if not any(p.kind == kind and p.start < span.end and span.start < p.end for p in plain):
-                found.append(span)
+        span = Span(kind, starts[start], ends[end - 1])
+        if span not in known and not any(p.kind == kind and p.start <= span.start and span.end <= p.end for p in plain):
+            found.append(span)
     return found
 
 
@@ -141,8 +140,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Spans of personal data in every document.
 
     Returns doc_id, n_email, n_ip, n_card, n_phone (plainly written ones), base_sha256
-    (of the plain spans as text), n_disguised and spans (``kind:start:end`` of all, in code
-    points, end exclusive, joined by commas). A row for each input row; null and empty texts have none.
+    (of the plain spans as text), n_disguised (also those of which a plain span holds a part)
+    and spans (``kind:start:end`` of all, in code points, end exclusive, joined by commas). A row for each input row; null and empty texts have none.
     """
 
     def find(batch: pd.DataFrame) -> pd.DataFrame:

@@ -82,6 +82,23 @@ def test_personal_data(spark):
     assert pii.mask(tests[1]) == "[EMAIL]" and pii.mask("a " + tests[3] + " b") == "a [CARD] b"
 
 
+@pytest.mark.parametrize(
+    ("text", "kind"),
+    [
+        # Invented addresses and numbers; the first two have a Cyrillic o, the third a zero-width space.
+        ("j\u043ehn.doe@example.org", "email"),
+        ("john.doe@mail.example.\u043erg", "email"),
+        ("jo\u200bhn.doe@example.org", "email"),
+        ("+44 20 5550 12 three four", "phone"),
+    ],
+)
+def test_a_plain_part_does_not_hide_the_whole(text, kind):
+    plain = pii.plain_spans(text)
+    assert [s.kind for s in plain] == [kind] and plain[0].end - plain[0].start < len(text)
+    assert pii.disguised_spans(text, plain) == [(kind, 0, len(text))]
+    assert pii.mask(f"to {text}, now") == f"to [{kind.upper()}], now"
+
+
 def test_toxicity_reads_clauses(spark, nothing):
     rows = [(f"what a plain word number {i} here", 0) for i in range(60)] + [(f"what a fool number {i} here", 1) for i in range(30)]
     stems = toxicity.learn_stems(spark.createDataFrame(rows, "text string, toxic int"))
