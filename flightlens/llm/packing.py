@@ -4,9 +4,11 @@ Each source is a queue of its documents' tokens. Deficit round-robin serves the
 queues: in every window of ``LENGTH`` tokens a source is due its share of the
 target mixture, and what rounding leaves it short is carried into the next window.
 With shares in proportion to the queues' lengths, all end together and no window
-but the last is short. The deficits at the start of any window follow from its
-number alone, so every task finds the windows of its own documents, and nothing is
-passed from task to task but each queue's length.
+but the last is short. The largest sources are queues of their own. The others
+share one more, which is itself a mixture of queues, as deep as their number needs,
+so that every source is spread over all windows. The deficits at the start of any
+window follow from its number alone, so every task finds the windows of its own
+documents, and nothing is passed from task to task but the queues' lengths.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ LENGTH = 4096
 END = 2
 #: Sources with a queue of their own, by number of tokens; all others share one.
 QUEUES = 63
+#: Queues in a shared queue, about: sources are dealt to them by a hash.
+INNER = 64
 
 
 @lru_cache(maxsize=4)
@@ -54,47 +58,82 @@ def _tokenized(documents: DataFrame, path: str) -> DataFrame:
 
 
 class Mixture:
-    """Windows over queues of known lengths, served in proportion to them."""
+    """Queues of known lengths, served in proportion to them.
 
-    def __init__(self, lengths: list[int], window: int = LENGTH):
+    A queue's token i is due when a share (2i + 1) / 2n of everything is served, so no
+    queue is ever more than one token away from its share. Of tokens due at the same
+    time, the first queue's comes first. All of it is reckoned in whole numbers, as
+    tasks have to agree on the order.
+    """
+
+    def __init__(self, lengths: list[int], window: int = LENGTH, remembered: int = 4096):
         self.lengths, self.total, self.window = lengths, sum(lengths), window
-        self.served = lru_cache(maxsize=4096)(self._served)
+        self.given = lru_cache(maxsize=remembered)(self._given)
 
-    def _served(self, number: int) -> list[int]:
-        """Tokens that each queue has given before window ``number``.
+    def served(self, number: int) -> list[int]:
+        """Tokens that each queue has given before window ``number``."""
+        return self.given(min(number * self.window, self.total))
 
-        A queue's token i is due when a share (2i + 1) / 2n of everything is served, so
-        no queue is ever more than one token away from its share.
-        """
-        sent = min(number * self.window, self.total)
+    def _given(self, sent: int) -> list[int]:
+        """Tokens that each queue has given when ``sent`` are served."""
         counts = [(2 * sent * n + self.total) // (2 * self.total) for n in self.lengths]
         while (short := sent - sum(counts)) != 0:
             step = 1 if short > 0 else -1
-            # The deficit decides who gives one token more (or less).
-            due = [((2 * (c + (step < 0) * -1) + 1) / n, i) for i, (c, n) in enumerate(zip(counts, self.lengths, strict=True)) if (c < n if step > 0 else c > 0)]
+            # The deficit decides who gives one token more (or less). With 128 binary places, no two different times look equal.
+            due = [(((2 * (c - (step < 0)) + 1) << 128) // n, i) for i, (c, n) in enumerate(zip(counts, self.lengths, strict=True)) if (c < n if step > 0 else c > 0)]
             counts[(min(due) if step > 0 else max(due))[1]] += step
         return counts
 
-    def window_of(self, queue: int, token: int) -> int:
-        """Window that gets a queue's token."""
-        number = token * self.total // (self.lengths[queue] * self.window)
-        while self.served(number)[queue] > token:
-            number -= 1
-        while self.served(number + 1)[queue] <= token:
-            number += 1
-        return number
-
-    def pieces(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int, int]]:
-        """(window, offset there, tokens) for the tokens from ``start`` on."""
-        number, end = self.window_of(queue, start) if length else 0, start + length
-        while start < end:
-            before, after = self.served(number), self.served(number + 1)
-            take = min(end, after[queue]) - start
-            if take > 0:
-                offset = sum(after[:queue]) - sum(before[:queue]) + start - before[queue]
-                yield number, offset, take
-                start += take
-            number += 1
+    def place(self, queue: int, token: int) -> int:
+        """Tokens served before a queue's token."""
+        time, own = 2 * token + 1, self.lengths[queue]
+        return token + sum(((time * n - (i > queue)) // own + 1) // 2 for i, n in enumerate(self.lengths) if i != queue)
+
+
+def pieces(path: list[tuple[Mixture, int]], start: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """(window, offset there, tokens) for a queue's tokens from ``start`` on.
+
+    ``path`` leads to the queue: a mixture and the number of a queue in it, which the next mixture fills.
+    """
+    outer, end = path[0][0], start + length
+
+    def window_of(token: int) -> int:
+        for mixture, queue in reversed(path):
+            token = mixture.place(queue, token)
+        return token // outer.window
+
+    number = window_of(start) if length else 0
+    while start < end:
+        first, last, offset = min(number * outer.window, outer.total), min((number + 1) * outer.window, outer.total), 0
+        for mixture, queue in path:
+            before, after = mixture.given(first), mixture.given(last)
+            offset += sum(after[:queue]) - sum(before[:queue])
+            first, last = before[queue], after[queue]
+        if last <= start:  # A small queue is not in every window.
+            number = window_of(start)
+            continue
+        take = min(end, last) - start
+        yield number, offset + start - first, take
+        start += take
+        number += 1
+
+
+def _inner_paths(queues: DataFrame, groups: int) -> DataFrame:
+    """id and path of each of ``queues`` (id, hash, n) within the shared queue.
+
+    They are dealt to ``groups`` mixtures, a power of INNER, and these to others until
+    one is left. A path has an array for each mixture from the outermost on: the number
+    of the queue in it, then the lengths of all its queues.
+    """
+    dealt = queues.withColumn("group", F.pmod("hash", F.lit(groups)))
+    order = Window.partitionBy("group").orderBy("id")
+    lengths = F.collect_list("n").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    own = dealt.select("id", "group", F.array(F.concat(F.array(F.row_number().over(order).cast("long") - 1), lengths)).alias("path"))
+    if groups == 1:
+        return own.select("id", "path")
+    mixtures = dealt.groupBy("group").agg(F.sum("n").alias("n")).select(F.col("group").alias("id"), F.col("group").alias("hash"), "n")
+    outer = _inner_paths(mixtures, groups // INNER).select(F.col("id").alias("group"), F.col("path").alias("outer"))
+    return own.join(outer, "group").select("id", F.concat("outer", "path").alias("path"))
 
 
 def pack(documents: DataFrame, path: str | None = None) -> DataFrame:
@@ -108,23 +147,32 @@ def pack(documents: DataFrame, path: str | None = None) -> DataFrame:
     """
     path = path or tokenizer_path("word_bpe_49k.json")
     rows = written(_tokenized(documents, path))
-    sums = rows.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
+    sums = written(rows.groupBy("source", "part").agg(F.sum("tokens").alias("n")))
     totals = sums.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source")
     names = [r["source"] for r in totals.limit(QUEUES).collect()]
     numbers = F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, i)]) if names else F.create_map().cast("map<string,int>")
-    # Within a queue: by source (one, but for the shared queue), then by part.
-    queued = sums.withColumn("queue", F.coalesce(numbers[F.col("source")], F.lit(len(names))))
-    order = Window.partitionBy("queue").orderBy("source", "part")
-    before = queued.withColumn("before", F.sum("n").over(order) - F.col("n")).drop("n")
-    lengths = {r["queue"]: r["n"] for r in queued.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    mixture_lengths = [lengths[i] for i in sorted(lengths)]
-    placed = rows.join(before, ["source", "part"]).select("doc_id", "source", "queue", (F.col("before") + F.col("at")).alias("first"), "tokens", "ids")
+    queued = totals.withColumn("queue", F.coalesce(numbers[F.col("source")], F.lit(len(names))))
+    sizes = {r["queue"]: r for r in queued.groupBy("queue").agg(F.sum("n").alias("n"), F.count("*").alias("sources")).collect()}
+    lengths = tuple(sizes[i]["n"] for i in sorted(sizes))
+    # Within a source: by part.
+    order = Window.partitionBy("source").orderBy("part")
+    before = sums.select("source", "part", (F.sum("n").over(order) - F.col("n")).alias("before"), F.coalesce(numbers[F.col("source")], F.lit(len(names))).alias("queue"))
+    if len(names) in sizes:
+        groups = 1
+        while groups * INNER < sizes[len(names)]["sources"]:
+            groups *= INNER
+        shared = queued.filter(F.col("queue") == len(names)).select(F.col("source").alias("id"), F.xxhash64("source").alias("hash"), "n")
+        before = before.join(_inner_paths(shared, groups).withColumnRenamed("id", "source"), "source", "left")
+    else:
+        before = before.withColumn("path", F.lit(None).cast("array<array<long>>"))
+    placed = rows.join(before, ["source", "part"]).select("doc_id", "source", "queue", "path", (F.col("before") + F.col("at")).alias("first"), "tokens", "ids")
 
     def cut(batch: pd.DataFrame) -> pd.DataFrame:
-        mixture, out = _mixture(tuple(mixture_lengths)), []
-        for doc, source, queue, first, tokens, ids in batch.itertuples(index=False):
+        outer, out = _mixture(lengths), []
+        for doc, source, queue, inner, first, tokens, ids in batch.itertuples(index=False):
+            path = [(outer, queue), *((_inner_mixture(tuple(map(int, level[1:]))), int(level[0])) for level in (() if inner is None else inner))]
             own, start = np.frombuffer(ids, "<u2").astype("<u4"), 0
-            for number, offset, take in mixture.pieces(queue, first, tokens):
+            for number, offset, take in pieces(path, first, tokens):
                 out.append((doc, start, take, zlib.crc32(own[start : start + take].tobytes()), tokens, number, offset, source))
                 start += take
         return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
@@ -135,3 +183,8 @@ def pack(documents: DataFrame, path: str | None = None) -> DataFrame:
 @lru_cache(maxsize=2)
 def _mixture(lengths: tuple[int, ...]) -> Mixture:
     return Mixture(list(lengths))
+
+
+@lru_cache(maxsize=256)
+def _inner_mixture(lengths: tuple[int, ...]) -> Mixture:
+    return Mixture(list(lengths), remembered=64)

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -75,3 +76,22 @@ def test_windows_keep_the_mixture():
         assert all(b <= s for b, s in zip(before, served, strict=True))
         assert all(abs(s - sum(served) * n / mixture.total) <= 2 for s, n in zip(served, mixture.lengths, strict=True))
         before = served
+
+
+@pytest.mark.parametrize(("queues", "inner"), [(packing.QUEUES, packing.INNER), (3, 4)])
+def test_every_source_is_in_every_window(spark, monkeypatch, queues, inner):
+    monkeypatch.setattr(packing, "QUEUES", queues)
+    monkeypatch.setattr(packing, "INNER", inner)
+    texts = [(i, "the " * (60 + i % 7 * 10), f"source {i % 300}") for i in range(900)]
+    pieces = packing.pack(spark.createDataFrame(texts, "doc_id long, text string, source string").repartition(3)).toPandas()
+    held = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    assert held.shape[1] == 300 and held.to_numpy().sum() == sum(len(_ids(t)) + 1 for _, t, _ in texts)
+    assert (held.sum(axis=1)[:-1] == packing.LENGTH).all() and len(held) > 10
+    due = np.outer(held.sum(axis=1).cumsum(), held.sum() / held.to_numpy().sum())
+    assert np.abs(held.cumsum().to_numpy() - due).max() < 6
+    ordered = pieces.sort_values(["sequence_id", "offset"])
+    ends = (ordered.offset + ordered.length).groupby(ordered.sequence_id)
+    assert (ends.shift(fill_value=0) == ordered.offset).all()
+    ordered = pieces.sort_values(["doc_id", "start"])
+    ends = (ordered.start + ordered.length).groupby(ordered.doc_id)
+    assert (ends.shift(fill_value=0) == ordered.start).all() and (ends.max() == ordered.groupby("doc_id").doc_tokens.max()).all()
