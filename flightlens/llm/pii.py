@@ -25,7 +25,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+#: Words for each digit from 0 to 9 in English, German, French and Spanish; the longer of two that begin alike comes first.
+_DIGIT_WORDS = ("zero|null|zéro|cero", "one|eins|uno|un", "two|zwei|deux|dos", "three|drei|trois|tres", "four|vier|quatre|cuatro", "five|fünf|cinq|cinco", "six|sechs|seis", "seven|sieben|sept|siete", "eight|acht|huit|ocho", "nine|neun|neuf|nueve")
 
 #: Characters that look like the ASCII character below them.
 _LOOK_ALIKES = "аеорсухіјѕԁһΑΒΕΖΗΙΚΜΝΟΡΤΥΧАВЕКМНОРСТХοі＠．＋－"
@@ -34,14 +35,18 @@ _FOLD = dict(zip(_LOOK_ALIKES, _LOOKS_LIKE, strict=True)) | {chr(0xFF01 + i): ch
 
 #: Rewriting rules in order of preference; the first that matches at a position is taken.
 _WORD = "|".join(_DIGIT_WORDS)
+_DOT = r"\s*[\[({<]\s*(?:dot|punkt|point|punto)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w)"
 _RULES = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)+))
-    |(?P<dot>\s*[\[({{<]\s*(?:dot|punkt|point|punto)\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))
+    rf"""(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w.-]++(?:{_DOT}|．)\w))
+    |(?P<dot>{_DOT})
     |(?P<digits>\b(?:{_WORD})(?:[\s,-]+(?:{_WORD}))+\b)
     |(?P<fold>[{re.escape("".join(_FOLD))}])""",
     re.IGNORECASE | re.VERBOSE,
 )
-_DIGIT = re.compile(_WORD, re.IGNORECASE)
+_DIGIT = re.compile("|".join(f"({words})" for words in _DIGIT_WORDS), re.IGNORECASE)
+#: Single digit words are common in plain prose, so they are rewritten only where one stands beside figures.
+_SINGLE = re.compile(rf"(?<![^\W\d_])(?P<digits>{_WORD})(?![^\W\d_])", re.IGNORECASE)
+_BESIDE_FIGURES = re.compile(rf"[0-9][ ().-]{{0,3}}(?:{_WORD})(?![^\W\d_])|(?<![^\W\d_])(?:{_WORD})[ ().-]{{0,3}}[0-9]", re.IGNORECASE)
 
 
 class Span(NamedTuple):
@@ -84,7 +89,7 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
-def rewrite(text: str) -> tuple[str, list[int], list[int]]:
+def rewrite(text: str, rules: re.Pattern[str] = _RULES) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and for each character the start and end of its source."""
     out: list[str] = []
     starts: list[int] = []
@@ -97,7 +102,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
             ends.append(end)
 
     done = 0
-    for match in [*_RULES.finditer(text), None]:
+    for match in [*rules.finditer(text), None]:
         start = match.start() if match else len(text)
         out.extend(text[done:start])
         starts.extend(range(done, start))
@@ -107,7 +112,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
         done = match.end()
         if match.lastgroup == "digits":
             for word in _DIGIT.finditer(text, start, done):
-                put(str(_DIGIT_WORDS.index(word[0].lower())), *word.span())
+                put(str(word.lastindex - 1), *word.span())
         elif match.lastgroup == "fold":
             put(_FOLD.get(match[0], match[0]), start, done)
         else:
@@ -120,14 +125,22 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
 
     A plain span of the same kind may hold a part of one, but not all of it.
     """
-    if not _RULES.search(text):
-        return []
-    clear, starts, ends = rewrite(text)
+    readings, maps, clear = [], [], text
+    for sign, rules in ((_RULES, _RULES), (_BESIDE_FIGURES, _SINGLE)):
+        if sign.search(clear):
+            clear, starts, ends = rewrite(clear, rules)
+            maps = [(starts, ends), *maps]
+            readings = [(clear, maps), *readings]
     found, known = [], set(plain)
-    for kind, start, end in plain_spans(clear):
-        span = Span(kind, starts[start], ends[end - 1])
-        if span not in known and not any(p.kind == kind and p.start <= span.start and span.end <= p.end for p in plain):
-            found.append(span)
+    # The last reading has the longest numbers. A word after a number can spoil it there, so the first counts too.
+    for clear, maps in readings:
+        for kind, start, end in plain_spans(clear):
+            for starts, ends in maps:
+                start, end = starts[start], ends[end - 1]
+            span = Span(kind, start, end)
+            if span not in known and not any(s.kind == kind and s.start <= start and end <= s.end for s in plain + found):
+                found.append(span)
+                known.add(span)
     return found
 
 

@@ -99,6 +99,31 @@ def test_a_plain_part_does_not_hide_the_whole(text, kind):
     assert pii.mask(f"to {text}, now") == f"to [{kind.upper()}], now"
 
 
+@pytest.mark.parametrize(
+    ("text", "kind"),
+    [
+        # Invented addresses and numbers.
+        ("jo at mail (dot) org", "email"),
+        ("jo at mail.example [punkt] org", "email"),
+        ("4111 1111 one 111 1111", "card"),
+        ("4111 1111 1111 111 eins", "card"),
+        ("vier eins eins eins 1111 1111 1111", "card"),
+        ("+33 1 55 50 un deux trois quatre", "phone"),
+        ("+34 555 uno dos tres cuatro cinco seis", "phone"),
+        ("10.0.zero.one", "ip"),
+    ],
+)
+def test_mixed_disguises(text, kind):
+    assert (kind, 0, len(text)) in pii.disguised_spans(text, pii.plain_spans(text))
+    assert pii.mask(f"see {text}, now") == f"see [{kind.upper()}], now"
+
+
+def test_a_word_after_a_number_does_not_hide_it():
+    # An invented card number.
+    assert pii.disguised_spans("four one one one 1111 1111 1111 two times", []) == [("card", 0, 31)]
+    assert pii.disguised_spans("we met at noon, one of 3 or ſix, ſeven", []) == []
+
+
 def test_toxicity_reads_clauses(spark, nothing):
     rows = [(f"what a plain word number {i} here", 0) for i in range(60)] + [(f"what a fool number {i} here", 1) for i in range(30)]
     stems = toxicity.learn_stems(spark.createDataFrame(rows, "text string, toxic int"))
