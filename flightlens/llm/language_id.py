@@ -41,19 +41,21 @@ def learn_dictionaries(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) ->
 
     Texts are sampled by a hash of their content, in proportion to how many a
     language has: about ``sample_texts`` of each, all of them where there are fewer.
+    Texts that begin alike, as far as a dictionary could hold them, count as one.
     Each gives an equal share of the dictionary. This bounded sample is all that
     the driver holds. The language with the most texts comes first and wins ties.
     """
-    rows = labelled.filter("lang is not null and length(text) > 0").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Twice a text's share of characters leaves enough after marks are gone.
+    start = F.substring("text", 1, 2 * DICTIONARY_BYTES // sample_texts).alias("text")
+    rows = labelled.filter("lang is not null and length(text) > 0").select("lang", start)
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return {}
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample_texts / n)])
     position = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    # Twice a text's share of characters leaves enough after marks are gone.
-    sample = rows.filter(position < shares[F.col("lang")]).select("lang", F.substring("text", 1, 2 * DICTIONARY_BYTES // sample_texts).alias("text"))
+    sample = rows.filter(position < shares[F.col("lang")]).distinct()
     texts: dict[str, list[bytes]] = {}
-    for lang, text in sorted({tuple(r) for r in sample.collect()}):
+    for lang, text in sorted(map(tuple, sample.collect())):
         texts.setdefault(lang, []).append(letters(text))
     out = {}
     for lang in sorted(texts, key=lambda name: (-counts[name], name)):

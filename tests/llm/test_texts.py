@@ -31,6 +31,15 @@ def test_languages(spark, documents, nothing):
     assert language_id.learn_dictionaries(nothing) == {}
 
 
+def test_copies_do_not_thin_out_the_sample(spark):
+    own = spark.range(400).selectExpr("concat('text number ', id) as text", "'en' as lang")
+    copies = spark.range(200_000).selectExpr("'the same again' as text", "'en' as lang")
+    alone = language_id.learn_dictionaries(own)["en"]
+    assert len(alone) > 1000
+    learned = language_id.learn_dictionaries(own.union(copies))["en"]
+    assert len(learned) > 0.9 * len(alone)
+
+
 def test_fingerprints_add_up():
     lines = ["one two three", "four five six", "seven"]
     whole = fingerprints.fingerprint("\n".join(lines))
