@@ -18,8 +18,13 @@ from flightlens.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told.
+
+    If no document has a label to learn from, all that have a letter are kept.
+    """
     dictionaries = language_id.learn_dictionaries(docs.select("text", "lang"))
+    if not dictionaries:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return language_id.identify_languages(docs, dictionaries).filter(~F.col("rejected")).select(*docs.columns)
 
 

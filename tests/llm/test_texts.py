@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from flightlens.llm import fingerprints, language_id, pii, quality_rules, toxicity
 
 SAMPLES = {
@@ -40,6 +41,12 @@ def test_copies_do_not_thin_out_the_sample(spark):
     assert len(learned) > 0.9 * len(alone)
 
 
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "one word", None), (2, "日本", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_fingerprints_add_up():
     lines = ["one two three", "four five six", "seven"]
     whole = fingerprints.fingerprint("\n".join(lines))
