@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.texts import id_and_text, word_hashes
 
-#: Places of 16 bits: for equality, and for likeness.
+#: Places of 32 bits: for equality, and for likeness.
 EXACT, LIKE = 64, 128
 #: Mean words in a piece.
 PIECE = 8
@@ -29,16 +29,16 @@ MAX_BUCKETS = 10_000
 
 
 def fingerprint(text: str) -> np.ndarray:
-    """EXACT + LIKE places of 16 bits for a whole text; all zero for an empty one."""
+    """EXACT + LIKE places of 32 bits for a whole text; all zero for an empty one."""
     lines = text.encode().split(b"\n") if text else []
     exact = b"".join(hashlib.shake_128(line).digest(2 * EXACT) for line in lines)
-    total = np.frombuffer(exact, "<u2").reshape(-1, EXACT).sum(axis=0, dtype=np.uint16)
+    total = np.frombuffer(exact, "<u2").reshape(-1, EXACT).sum(axis=0, dtype=np.uint32)
     words, starts = [], []
     for line in lines:
         starts.append(len(words))
         words += line.split(b" ")
     if not words:
-        return np.zeros(EXACT + LIKE, np.uint16)
+        return np.zeros(EXACT + LIKE, np.uint32)
     hashes = word_hashes(words)
     cuts = np.flatnonzero(hashes % np.uint64(PIECE) == 0) + 1
     firsts = np.unique(np.concatenate([starts, cuts[cuts < len(words)]]).astype(np.int64))
@@ -52,19 +52,19 @@ def fingerprint(text: str) -> np.ndarray:
         bits ^= bits >> np.uint64(32)
         ones = np.unpackbits(bits.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
         signs[64 * i : 64 * i + 64] = 2 * ones - len(pieces)
-    return np.concatenate([total, signs.astype(np.uint16)])
+    return np.concatenate([total, signs.astype(np.uint32)])
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated share of pieces that two documents have in common, from 0 to 1; equal fingerprints give 1."""
     if np.array_equal(one, other):
         return 1.0
-    a, b, apart = (np.square(x[EXACT:].astype(np.int16).astype(float)).mean() for x in (one, other, one - other))
+    a, b, apart = (np.square(x[EXACT:].astype(np.int32).astype(float)).mean() for x in (one, other, one - other))
     return float(min(1.0, max(0.0, 1 - apart / (a + b)))) if a + b else 0.0
 
 
 def as_text(places: np.ndarray) -> str:
-    return places.astype("<u2").tobytes().hex()
+    return places.astype("<u4").tobytes().hex()
 
 
 def with_next(texts: DataFrame) -> DataFrame:

@@ -51,11 +51,16 @@ def test_fingerprints_add_up():
     lines = ["one two three", "four five six", "seven"]
     whole = fingerprints.fingerprint("\n".join(lines))
     assert np.array_equal(whole, fingerprints.fingerprint("\n".join(reversed(lines))))
-    assert np.array_equal(whole, sum(map(fingerprints.fingerprint, lines)).astype(np.uint16))
+    assert np.array_equal(whole, sum(map(fingerprints.fingerprint, lines)).astype(np.uint32))
     assert not np.array_equal(whole, fingerprints.fingerprint("\n".join(lines[:2])))
     assert fingerprints.likeness(whole, whole) == 1
 
 
+def test_likeness_of_texts_that_repeat_a_piece():
+    long, longer = (fingerprints.fingerprint("again\n" * times) for times in (60_000, 65_536))
+    assert fingerprints.likeness(long, longer) > 0.9
+
+
 @pytest.mark.parametrize("rows_in_bucket", [2_000, 2])
 def test_edits_use_the_next_document(documents, rows, nothing, monkeypatch, rows_in_bucket):
     monkeypatch.setattr(fingerprints, "ROWS_IN_BUCKET", rows_in_bucket)
