@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import byte_bpe, fingerprints, jaccard_join, language_id, packing, pii, quality_rules, substring_dedup, token_counts, toxicity
+from flightlens.llm import byte_bpe, fingerprints, jaccard_join, language_id, packing, pii, quality_rules, sketch_join, substring_dedup, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     stems = toxicity.learn_stems(documents.filter(~held_out).join(labels, "doc_id").select("text", "toxic"))
     found = toxicity.score_toxicity(documents, stems)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def group_sketched_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near duplicates (word pairs, similarity 0.8) of each document, and whether it is the one to keep."""
+    return sketch_join.near_duplicates(_table(spark, data_dir, "documents"))

@@ -5,23 +5,24 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from flightlens.llm import sketch_join
 from flightlens.llm.graph import components
 from flightlens.llm.jaccard_join import near_duplicates
 from flightlens.llm.substring_dedup import remove_repeats
 from tests.llm.conftest import prose
 
 
-def _shingles(text: str) -> set:
+def _shingles(text: str, width: int) -> set:
     words = text.encode().lower().split()
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def _components(rows) -> list:
-    sets = [_shingles(t) for _, t in rows]
+def _components(rows, width=5, percent=75) -> list:
+    sets = [_shingles(t, width) for _, t in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {}
     for g, (doc, _) in zip(group, rows, strict=True):
@@ -41,6 +42,29 @@ def test_large_group_of_near_copies(spark):
     assert sorted(map(tuple, found.collect()), key=str) == _components(rows)
 
 
+def _sketched(documents) -> list:
+    found = sketch_join.near_duplicates(documents).collect()
+    assert all(r.kept == (r.doc_id is not None and r.doc_id == r.component_id) for r in found)
+    return sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str)
+
+
+def test_sketched_components_match_brute_force(documents, rows):
+    assert _sketched(documents) == _components(rows, 2, 80)
+
+
+def test_sketched_group_with_outliers(spark, monkeypatch):
+    """Copies with 0 to 29 of 150 words changed: some link with the original, some only with each other, some with none."""
+    monkeypatch.setattr(sketch_join, "LONG_LIST", 8)
+    words, rows = prose(9, 150, 4_000).split(), []
+    for i in range(120):
+        own = list(words)
+        for k in range(i % 30):
+            own[(i // 30 * 31 + k * 5) % 150] = f"edit{i // 2 if k % 2 else i}x{k}"
+        rows.append((i, " ".join(own)))
+    rows += [(500 + i, prose(20 + i, 100)) for i in range(20)]
+    assert _sketched(spark.createDataFrame(rows, "doc_id long, text string")) == _components(rows, 2, 80)
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(60)}
@@ -74,4 +98,5 @@ def test_repeats_match_brute_force(documents, rows, group_limit):
 
 def test_empty_tables(nothing):
     assert near_duplicates(nothing).count() == 0
+    assert sketch_join.near_duplicates(nothing).count() == 0
     assert remove_repeats(nothing).count() == 0
