@@ -13,6 +13,7 @@ documents, and nothing is passed from task to task but the queues' lengths.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,9 +23,10 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from flightlens.llm.texts import WordTable, map_rows, tokenizer_path, written
-from flightlens.llm.token_counts import transducer
+from flightlens.operators.joins import join_checked
 
 LENGTH = 4096
 END = 2
@@ -32,12 +34,41 @@ END = 2
 QUEUES = 63
 #: Queues in a shared queue, about: sources are dealt to them by a hash.
 INNER = 64
+#: Bytes of text whose new words are given to the tokenizer together.
+TOGETHER = 1 << 20
+
+
+class WordIds:
+    """Ids of words, 16 bits each. The tokenizer cuts at white space, so a text's ids are those of its words."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core.
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.table = WordTable(lambda word: self.encode([word])[0], 700_000)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u2").tobytes() for e in found]
+
+    def texts(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text, and END."""
+        end, at = END.to_bytes(2, "little"), 0
+        while at < len(texts):
+            held, size = [], 0
+            while at < len(texts) and (not held or size < TOGETHER):
+                held.append(texts[at].encode().split())
+                size += len(texts[at])
+                at += 1
+            self.table.learn(set().union(*held), self.encode)
+            for words in held:
+                yield b"".join(self.table.of(words)) + end
 
 
-@lru_cache(maxsize=4)
-def _word_ids(path: str) -> WordTable:
-    own = transducer(path)
-    return WordTable(lambda word: np.array(own.ids(word), "<u2").tobytes(), 700_000)
+@lru_cache(maxsize=2)
+def _word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def _tokenized(documents: DataFrame, path: str) -> DataFrame:
@@ -46,9 +77,8 @@ def _tokenized(documents: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
-            rows, table = [], _word_ids(path)
-            for doc, text, source in batch.itertuples(index=False):
-                ids = b"".join(table.of(text.encode().split())) + END.to_bytes(2, "little")
+            rows = []
+            for doc, source, ids in zip(batch["doc_id"], batch["source"], _word_ids(path).texts(batch["text"].tolist()), strict=True):
                 rows.append((doc, source, part, seen.get(source, 0), len(ids) // 2, ids))
                 seen[source] = seen.get(source, 0) + len(ids) // 2
             yield pd.DataFrame(rows, columns=["doc_id", "source", "part", "at", "tokens", "ids"])
@@ -165,7 +195,8 @@ def pack(documents: DataFrame, path: str | None = None) -> DataFrame:
         before = before.join(_inner_paths(shared, groups).withColumnRenamed("id", "source"), "source", "left")
     else:
         before = before.withColumn("path", F.lit(None).cast("array<array<long>>"))
-    placed = rows.join(before, ["source", "part"]).select("doc_id", "source", "queue", "path", (F.col("before") + F.col("at")).alias("first"), "tokens", "ids")
+    # The tokens stay where they are, unless there are very many sources.
+    placed = join_checked(rows, before, ["source", "part"]).select("doc_id", "source", "queue", "path", (F.col("before") + F.col("at")).alias("first"), "tokens", "ids")
 
     def cut(batch: pd.DataFrame) -> pd.DataFrame:
         outer, out = _mixture(lengths), []

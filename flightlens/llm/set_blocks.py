@@ -48,13 +48,13 @@ class Members:
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """Rows (home, visitor, class, component, size, ...) copied to each cell where they are needed."""
+    """Rows (home, visitor, id, component, size, ...) copied to each cell where they are needed."""
     sums = rows.groupBy("home").agg(
         F.sum(F.when(~F.col("visitor"), F.col("size"))).alias("tokens"), F.count_if("visitor").alias("visitors"))
     over = F.greatest(F.ceil(F.col("tokens") / CELL_TOKENS), F.lit(1)).cast("int")
     across = F.greatest(F.ceil(F.col("visitors") / CELL_VISITORS), F.lit(1)).cast("int")
     joined = rows.join(sums.select("home", over.alias("over"), across.alias("across")), "home")
-    dealt = F.xxhash64("class")
+    dealt = F.xxhash64("id")
     row = F.when(F.col("visitor"), F.sequence(F.lit(0), F.col("over") - 1)).otherwise(F.array(F.pmod(dealt, "over").cast("int")))
     column = F.when(F.col("visitor"), F.array(F.pmod(dealt, "across").cast("int"))).otherwise(F.sequence(F.lit(0), F.col("across") - 1))
     return joined.withColumn("row", F.explode(row)).withColumn("column", F.explode(column)).drop("over", "across", "size")
@@ -63,8 +63,8 @@ def _cells(rows: DataFrame) -> DataFrame:
 def similar_across(documents: DataFrame, rows: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links (a, b) between visitors and members of their homes whose Jaccard similarity reaches ``threshold``.
 
-    ``rows`` has home, visitor (boolean), class, doc_id of a text of that class,
-    component, and size (number of tokens). Texts are read again, so that only ids are
+    ``rows`` has home, visitor (boolean), id, doc_id and class of a text (the name of its
+    tokens), component, and size (number of tokens). Texts are read again, so that only ids are
     shuffled up to here. For each visitor and component at most one link of a cell is given.
     """
     percent = round(100 * threshold)
@@ -93,7 +93,7 @@ def similar_across(documents: DataFrame, rows: DataFrame, width: int, threshold:
                     out += members.links(name, component, np.asarray(tokens, np.int64), percent)
             yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    ordered = filled.select(*key, "visitor", "class", "component", "all").repartition(*key).sortWithinPartitions(*key, "visitor")
+    ordered = filled.select(*key, "visitor", "id", "component", "all").repartition(*key).sortWithinPartitions(*key, "visitor")
     return ordered.mapInPandas(compare, "a long, b long").distinct()
 
 

@@ -33,6 +33,8 @@ from flightlens.llm.texts import id_and_text, likely_in, map_rows, written
 from flightlens.operators.joins import join_checked
 
 KEPT = 128
+#: Bits of a value that stay when its number of holders is put in front.
+TAIL = 44
 #: Lists in which two similar classes meet at least, unless they have fewer values.
 OVERLAP = 4
 #: Classes in a list from which on it is compared as a whole.
@@ -48,25 +50,27 @@ def _sketches(documents: DataFrame, width: int) -> DataFrame:
         return pd.DataFrame(rows, columns=["doc_id", "class", "size", "kept"])
 
     rows = map_rows(id_and_text(documents), sketch, "doc_id long, class long, size long, kept array<long>")
-    return rows.withColumn("row", F.monotonically_increasing_id())
+    return rows.withColumn("id", F.monotonically_increasing_id())
 
 
 def _lists(classes: DataFrame, threshold: float) -> DataFrame:
-    """(value, class, size, enough, weight): the inverted lists.
+    """(value, id, size, enough, weight): the inverted lists.
 
     ``enough`` is the number of lists in which the class meets any similar one, and
-    ``weight`` tells how widely its values are held.
+    ``weight`` tells how widely its values are held. A listed value has the number of
+    its holders in front, so that it sorts rarest first.
     """
-    values = classes.select("class", "size", F.explode("kept").alias("value"))
+    values = classes.select("id", "size", F.explode("kept").alias("value"))
     common = written(values.groupBy("value").count().filter("count > 1"))
-    shared = likely_in(values, "value", common).join(common, "value")
-    found = shared.groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("found"))
+    ranked = (F.shiftleft(F.least("count", F.lit((1 << 19) - 1)), TAIL) + F.col("value").bitwiseAND((1 << TAIL) - 1)).alias("value")
+    shared = likely_in(values, "value", common).join(common, "value").select("id", "size", ranked)
+    found = shared.groupBy("id", "size").agg(F.sort_array(F.collect_list("value")).alias("found"))
     needed = F.least(F.ceil(F.col("size") * threshold - 1e-9), F.lit(least_shared(KEPT, threshold))).cast("int")
     enough = F.least(F.lit(OVERLAP), needed)
     listed = F.slice("found", F.lit(1), F.greatest(F.size("found") - needed + enough, F.lit(0)))
-    rows = found.select("class", "size", enough.alias("enough"), listed.alias("listed"))
-    weight = F.aggregate("listed", F.lit(0).cast("long"), lambda total, v: total + v["count"])
-    return rows.select("class", "size", "enough", weight.alias("weight"), F.explode("listed").alias("v")).select(F.col("v.value").alias("value"), "class", "size", "enough", "weight")
+    rows = found.select("id", "size", enough.alias("enough"), listed.alias("listed"))
+    weight = F.aggregate("listed", F.lit(0).cast("long"), lambda total, v: total + F.shiftright(v, TAIL))
+    return rows.select(F.explode("listed").alias("value"), "id", "size", "enough", weight.alias("weight"))
 
 
 def _fits(size: Column, other: Column, threshold: float) -> Column:
@@ -75,40 +79,40 @@ def _fits(size: Column, other: Column, threshold: float) -> Column:
 
 
 def _to_centres(lists: DataFrame, threshold: float) -> DataFrame:
-    """(class, home): the centre that each class shares most lists with, if it shares enough."""
-    centre = F.max_by(F.struct(F.col("class").alias("home"), F.col("size").alias("of")), F.struct("weight", "class"))
+    """(id, home): the centre that each class shares most lists with, if it shares enough."""
+    centre = F.max_by(F.struct(F.col("id").alias("home"), F.col("size").alias("of")), F.struct("weight", "id"))
     centres = lists.groupBy("value").agg(centre.alias("c"), F.count("*").alias("n")).filter("n > 1").select("value", "c.*")
-    met = lists.join(centres, "value").filter((F.col("class") != F.col("home")) & _fits(F.col("size"), F.col("of"), threshold))
-    counted = met.groupBy("class", "enough", "home").count().filter("count >= enough")
-    return counted.groupBy("class").agg(F.max_by("home", F.struct("count", "home")).alias("home"))
+    met = lists.select("value", "id", "size", "enough").join(centres, "value").filter((F.col("id") != F.col("home")) & _fits(F.col("size"), F.col("of"), threshold))
+    counted = met.groupBy("id", "enough", "home").count().filter("count >= enough")
+    return counted.groupBy("id").agg(F.max_by("home", F.struct("count", "home")).alias("home"))
 
 
 def _short_pairs(lists: DataFrame, threshold: float) -> DataFrame:
-    """(home, class): pairs of different components that meet in enough of the short lists."""
-    left, right = (lists.select("value", *[F.col(c).alias(f"{c}_{end}") for c in ("class", "size", "enough", "component")]) for end in "ab")
-    apart = (F.col("class_a") < F.col("class_b")) & (F.col("component_a") != F.col("component_b"))
+    """(home, id): pairs of different components that meet in enough of the short lists."""
+    left, right = (lists.select("value", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "enough", "component")]) for end in "ab")
+    apart = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
     met = left.join(right, "value").filter(apart & _fits(F.col("size_a"), F.col("size_b"), threshold))
-    counted = met.groupBy("class_a", "class_b").agg(F.count("*").alias("n"), F.first(F.least("enough_a", "enough_b")).alias("enough"))
-    return counted.filter("n >= enough").select(F.col("class_a").alias("home"), F.col("class_b").alias("class"))
+    counted = met.groupBy("id_a", "id_b").agg(F.count("*").alias("n"), F.first(F.least("enough_a", "enough_b")).alias("enough"))
+    return counted.filter("n >= enough").select(F.col("id_a").alias("home"), F.col("id_b").alias("id"))
 
 
 def _long_visits(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Homes (home, class) of the classes in long lists, and visits (home, class) that bring all pairs together.
+    """Homes (home, id) of the classes in long lists, and visits (home, id) that bring all pairs together.
 
     A class is at home in its longest list. In each list, classes outside its largest
     component visit the homes of all that are in it.
     """
-    at_home = written(lists.groupBy("class").agg(F.max_by("value", F.struct("n", "value")).alias("home")))
+    at_home = written(lists.groupBy("id").agg(F.max_by("value", F.struct("n", "value")).alias("home")))
     main = lists.groupBy("value", "component").count().groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    homes = lists.join(at_home, "class").select("value", "home").distinct()
-    outside = lists.join(main, "value").filter("component != main").select("value", "class")
-    return at_home.select("home", "class"), outside.join(homes, "value").select("home", "class").distinct()
+    homes = lists.join(at_home, "id").select("value", "home").distinct()
+    outside = lists.join(main, "value").filter("component != main").select("value", "id")
+    return at_home.select("home", "id"), outside.join(homes, "value").select("home", "id").distinct()
 
 
 def _single_homes(visits: DataFrame) -> DataFrame:
     """Rows for comparing each class with the one class that its home is."""
-    members = visits.select("home").distinct().select("home", F.col("home").alias("class"), F.lit(False).alias("visitor"))
-    return visits.select("home", "class", F.lit(True).alias("visitor")).unionByName(members)
+    members = visits.select("home").distinct().select("home", F.col("home").alias("id"), F.lit(False).alias("visitor"))
+    return visits.select("home", "id", F.lit(True).alias("visitor")).unionByName(members)
 
 
 def near_duplicates(documents: DataFrame, width: int = 2, threshold: float = 0.8) -> DataFrame:
@@ -122,20 +126,21 @@ def near_duplicates(documents: DataFrame, width: int = 2, threshold: float = 0.8
     """
     sketched = written(_sketches(documents, width))
     drawn = sketched.filter("size > 0")
-    first = F.min_by(F.struct("doc_id", "size", "row"), F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    # A class goes by the id of its first row: counted ids take far less space than hashes.
+    first = F.min_by(F.struct("doc_id", "size", "id"), F.struct(F.col("doc_id").isNull(), "doc_id", "id"))
     known = written(drawn.groupBy("class").agg(first.alias("f")).select("class", "f.*"))
     # No row repeats, so nothing has to be spread if the classes are too many to broadcast.
-    lists = written(_lists(join_checked(drawn.select("class", "size", "kept", "row"), known.select("row"), ["row"], salt_buckets=1), threshold))
+    lists = written(_lists(join_checked(drawn.select("size", "kept", "id"), known.select("id"), ["id"], salt_buckets=1), threshold))
 
     def compared(rows: DataFrame, placed: DataFrame | None) -> DataFrame:
-        """Links found by the visits in ``rows`` (home, class, visitor)."""
-        of = rows.join(known.drop("row"), "class").filter("doc_id is not null")
-        of = of.withColumn("component", F.col("class")) if placed is None else of.join(placed, "class", "left").withColumn("component", F.coalesce("component", "class"))
+        """Links found by the visits in ``rows`` (home, id, visitor)."""
+        of = rows.join(known, "id").filter("doc_id is not null")
+        of = of.withColumn("component", F.col("id")) if placed is None else of.join(placed, "id", "left").withColumn("component", F.coalesce("component", "id"))
         return written(similar_across(documents, of, width, threshold))
 
     links = compared(_single_homes(written(_to_centres(lists, threshold))), None)
-    placed = written(components(links).withColumnRenamed("id", "class"))
-    sides = lists.join(placed, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    placed = written(components(links))
+    sides = lists.drop("weight").join(placed, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = sides.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     open_lists = written(sides.join(several.filter("low != high").select("value", "n"), "value"))
     short = _single_homes(written(_short_pairs(open_lists.filter(F.col("n") <= LONG_LIST), threshold)))
@@ -143,8 +148,7 @@ def near_duplicates(documents: DataFrame, width: int = 2, threshold: float = 0.8
     long = members.withColumn("visitor", F.lit(False)).unionByName(visits.withColumn("visitor", F.lit(True)))
     links = links.unionByName(compared(short.unionByName(long), placed))
 
-    found = components(links).withColumnRenamed("id", "class")
-    joined = known.select("class", "doc_id").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    joined = known.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_class = joined.join(smallest, "component").select("class", "component_id")
     out = sketched.select("doc_id", "class", "size").join(of_class, "class", "left")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from flightlens.session import checkpoint_root
 
-#: Entries after which a worker's word table starts afresh, so that its memory stays bounded.
-WORD_CACHE = 1_000_000
+#: Entries, and bytes of words, after which a worker's word table starts afresh, so that its memory stays bounded.
+WORD_CACHE, WORD_BYTES = 1_000_000, 32 << 20
 
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
@@ -90,21 +90,36 @@ class WordTable(dict):
 
     def __init__(self, function: Callable[[bytes], object], limit: int = WORD_CACHE):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.size = function, limit, 0
 
     def __missing__(self, word: bytes) -> object:
         value = self[word] = self.function(word)
+        self.size += len(word)
         return value
 
-    def of(self, words: list[bytes]) -> Iterator[object]:
+    def clear(self) -> None:
+        super().clear()
+        self.size = 0
+
+    def _make_room(self) -> None:
         if WordTable.in_use is not self:
             if WordTable.in_use is not None:
                 WordTable.in_use.clear()
             WordTable.in_use = self
-        if len(self) > self.limit:
+        if len(self) > self.limit or self.size > WORD_BYTES:
             self.clear()
+
+    def of(self, words: list[bytes]) -> Iterator[object]:
+        self._make_room()
         return map(self.__getitem__, words)
 
+    def learn(self, words: set[bytes], function: Callable[[list[bytes]], list[object]]) -> None:
+        """Compute all of ``words`` that are new in one call."""
+        self._make_room()
+        new = list(words.difference(self))
+        self.update(zip(new, function(new), strict=True))
+        self.size += sum(map(len, new))
+
 
 #: Hashing a word again is cheap, so this table may be small.
 _hashes = WordTable(xxhash.xxh3_64_intdigest, 300_000)
