@@ -16,25 +16,25 @@ def global_positions(df: DataFrame, order: list[Column], position: str = "positi
                      partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n by ``order`` without moving them into one task.
 
-    Rows are range-partitioned and numbered within their partition; the
-    partition sizes (one row per partition) give each partition's offset. The
-    numbered rows are checkpointed first, so the counts and the numbers come
-    from the same materialised partitioning.
+    Rows are shuffled once, by ranges, and sorted where they land, so their ids grow
+    in order within each task; the first id and the number of rows of each task (one
+    row per task) give the offsets. The sorted rows are checkpointed, so ids and
+    offsets come from the same materialised partitioning.
     """
     from flightlens.session import checkpoint_root
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order)
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_id", F.monotonically_increasing_id())
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
                 .checkpoint(eager=True))
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select("_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(position, F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
+            .withColumn(position, F.col("_offset") + F.col("_id"))
+            .drop("_part", "_id", "_offset"))
 
 
 def grouped_positions(df: DataFrame, group: list[str], order: list[Column], position: str = "position",
