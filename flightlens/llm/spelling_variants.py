@@ -7,9 +7,10 @@ its pivots. One edit touches at most one pivot, so the other is in both words; a
 words, the one whose prefix ends earlier has both pivots within the other's prefix order.
 So it is enough to look up pivots among prefixes.
 
-The edit lies before or behind the shared bigram. On the other side the words are equal,
-which fixes the bigram's place, counted from that side, and the letters up to it. Both are
-part of the key, so that few pairs are left to verify.
+Positions limit the matches further. An edit behind the first pivot leaves everything
+up to that pivot as it is, and one before the last pivot everything from there on; one of
+the two is always the case. Of the rest of the word, the edit leaves the first or the last
+letters alone. All this is part of the key, so that few pairs are left to verify.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LETTERS = "A-Za-zÀ-ÿ"
 SHORTEST, LEAST, RATIO = 6, 5, 5
 #: Edits that two words may be apart, and length of a gram.
 EDITS, GRAM = 1, 2
+#: Places of one gram that a word can be found under.
+PLACES = 8
 #: Different words that a task counts before it hands them on.
 COUNTED = 200_000
 
@@ -54,10 +57,14 @@ def count_words(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
 
 
 def prefix_grams(word: str, counts: dict[str, int]) -> list[tuple[int, str, int]]:
-    """(count, gram, place) of the rarest GRAM * EDITS + 1 grams, and of further places of the last one."""
+    """(count, gram, place) of the rarest GRAM * EDITS + 1 grams, and of the next few places of the last one.
+
+    Pivots are the first of equal grams. One edit moves a gram's turn among its equals by
+    less than PLACES, so a word that repeats a gram thousands of times needs no more.
+    """
     grams = sorted((counts.get(word[i : i + GRAM], 0), word[i : i + GRAM], i) for i in range(len(word) - GRAM + 1))
     last = grams[min(GRAM * EDITS, len(grams) - 1)][:2]
-    return [g for g in grams if g[:2] <= last]
+    return [g for g in grams if g[:2] <= last][: GRAM * EDITS + PLACES]
 
 
 def pivots(grams: list[tuple[int, str, int]]) -> list[int]:
@@ -79,20 +86,44 @@ def pivots(grams: list[tuple[int, str, int]]) -> list[int]:
     return chosen[1] if chosen else [place for place, _ in by_place]
 
 
+def _ends(rest: int) -> int:
+    """Letters at each end of the rest of a word that are part of a key; one edit can't touch both ends."""
+    return min(2, rest // 2)
+
+
+def _side_keys(side: str, kept: str, rest: str, lengths: set[int]) -> Iterator[str]:
+    for n in lengths:
+        yield f"{side}{n}first {kept} {rest[:n]}"
+        yield f"{side}{n}last {kept} {rest[len(rest) - n :]}"
+
+
+def pivot_keys(word: str, places: list[int]) -> Iterator[str]:
+    """Keys to look up: the word up to its first pivot, and from its last pivot on."""
+    first, last = min(places) + GRAM, max(places)
+    yield from _side_keys("head", word[:first], word[first:], {_ends(len(word) - first)})
+    yield from _side_keys("tail", word[last:], word[:last], {_ends(last)})
+
+
+def prefix_keys(word: str, grams: list[tuple[int, str, int]]) -> Iterator[str]:
+    """Keys under which the pivots of a word one edit away may be looked up; its rest may be a letter longer or shorter."""
+    for _, _, place in grams:
+        behind = place + GRAM
+        yield from _side_keys("head", word[:behind], word[behind:], {_ends(max(len(word) - behind + d, 0)) for d in (-1, 0, 1)})
+        yield from _side_keys("tail", word[place:], word[:place], {_ends(max(place + d, 0)) for d in (-1, 0, 1)})
+
+
 def _keys(words: DataFrame, counts: dict[str, int]) -> DataFrame:
-    """(word, n, pivot, key): a gram with the text before it, and with the text behind it."""
+    """(word, n, pivot, key): what a word is looked up by, and what others find it under."""
 
     def keys(batch: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for word, n in batch.itertuples(index=False):
             grams = prefix_grams(word, counts)
-            chosen = set(pivots(grams))
-            for _, _, place in grams:
-                for key in (f"{word[: place + GRAM]}-", f"-{word[place:]}"):
-                    rows.append((word, n, place in chosen, key))
+            rows += [(word, n, True, key) for key in pivot_keys(word, pivots(grams))]
+            rows += [(word, n, False, key) for key in prefix_keys(word, grams)]
         return pd.DataFrame(rows, columns=["word", "n", "pivot", "key"])
 
-    return map_rows(words.select("word", "n"), keys, "word string, n long, pivot boolean, key string")
+    return map_rows(words.select("word", "n"), keys, "word string, n long, pivot boolean, key string").withColumn("key", F.xxhash64("key"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -103,9 +134,9 @@ def near_words(words: DataFrame) -> DataFrame:
     places = F.sequence(F.lit(1), F.length("word") - 1)
     grams = words.filter(F.length("word") >= GRAM).select(F.explode(F.transform(places, lambda i: F.substring("word", i, F.lit(GRAM)))).alias("gram"))
     counts = {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
-    keys = written(_keys(words, counts).withColumn("key", F.xxhash64("key")))
+    keys = written(_keys(words, counts))
     left = keys.filter("pivot").select("key", "word", "n")
-    right = keys.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    right = keys.filter("not pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
     met = left.join(right, "key").filter((F.abs(F.length("word") - F.length("near")) <= EDITS) & (F.col("word") != F.col("near")))
     pairs = met.filter(F.levenshtein("word", "near", EDITS) == EDITS).select("word", "n", "near", "near_n")
     turned = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))

@@ -36,6 +36,9 @@ def _variants(words: dict[str, int]) -> list:
 def test_near_words_match_comparing_all_pairs(spark):
     draw = random.Random(5)
     words = {"".join(draw.choice("abé") for _ in range(draw.randint(6, 9))) for _ in range(700)}
+    # Words that repeat a gram many times, and what one edit makes of them.
+    for word in ("a" * 40, "ab" * 20, "aab" * 13, "b" + "a" * 39):
+        words |= {word[:i] + letter + word[i + cut :] for i in range(len(word) + 1) for letter in ("", "a", "b") for cut in (0, 1)}
     table = spark.createDataFrame([(w, 5) for w in words], "word string, n long")
     assert sorted((r.word, r.near) for r in near_words(table).collect()) == sorted((a, b) for a in words for b in words if _one_edit_apart(a, b))
 
