@@ -14,16 +14,18 @@ documents, and nothing is passed from task to task but the queues' lengths.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from flightlens.llm.texts import WordTable, map_rows, tokenizer_path, written
 from flightlens.operators.joins import join_checked
@@ -35,35 +37,89 @@ QUEUES = 63
 #: Queues in a shared queue, about: sources are dealt to them by a hash.
 INNER = 64
 #: Bytes of text whose new words are given to the tokenizer together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 22
+
+
+#: A sentence or clause mark behind a word, which is a token of its own.
+MARK = re.compile(rb"([.,;:!?])(?<=[0-9a-z].)(?=\s|\Z)")
+#: Words that the tokenizer's normalizer and pre-tokenizer leave as they are.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
 class WordIds:
-    """Ids of words, 16 bits each. The tokenizer cuts at white space, so a text's ids are those of its words."""
+    """Ids of texts by a vocabulary in lower case whose words have marked ends.
+
+    Such a tokenizer cuts at white space, so a text's ids are those of its words. Each
+    different word is encoded once, many at a time, and goes by a number from then on. To
+    keep different words few, A-Z are put in lower case first and marks behind words
+    cut off, as the tokenizer would do.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core.
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.table = WordTable(lambda word: self.encode([word])[0], 700_000)
-
-    def encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u2").tobytes() for e in found]
+        self.plain = Tokenizer.from_str(self.tokenizer.to_str())
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.numbers = WordTable(self._number, 1_200_000)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.new: list[bytes] = []
+        #: Where each word's ids begin among all, and how many there are.
+        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u2")
+
+    def _number(self, word: bytes) -> int:
+        self.new.append(word)
+        return len(self.numbers)
+
+    def _encode_new(self) -> None:
+        words = [w.decode() for w in self.new]
+        plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
+        starts, lengths = np.zeros((2, len(words)), np.int64)
+        for tokenizer, own in ((self.plain, np.flatnonzero(plain)), (self.tokenizer, np.flatnonzero(~plain))):
+            found = tokenizer.encode_batch_fast([words[i] for i in own], add_special_tokens=False)
+            lengths[own] = np.fromiter(map(len, found), np.int64, len(own))
+            starts[own] = len(self.ids) + np.cumsum(lengths[own]) - lengths[own]
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(e.ids for e in found), "<u2")])
+        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
+        self.new.clear()
+
+    def words(self, text: str) -> list[bytes]:
+        raw = text.encode()
+        lower = raw.lower()
+        # The names of special tokens are matched before letters are put in lower case.
+        return raw.split() if any(s in lower for s in self.special) else MARK.sub(rb" \1", lower).split()
 
     def texts(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text, and END."""
-        end, at = END.to_bytes(2, "little"), 0
+        """Ids of each text, 16 bits each, and END."""
+        at = 0
         while at < len(texts):
             held, size = [], 0
             while at < len(texts) and (not held or size < TOGETHER):
-                held.append(texts[at].encode().split())
+                held.append(self.words(texts[at]))
                 size += len(texts[at])
                 at += 1
-            self.table.learn(set().union(*held), self.encode)
-            for words in held:
-                yield b"".join(self.table.of(words)) + end
+            yield from self._together(held)
+
+    def _together(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        counts = np.fromiter(map(len, texts), np.int64, len(texts))
+        found = self.numbers.of(chain.from_iterable(texts))
+        if not self.numbers:
+            self._forget()
+        numbers = np.fromiter(found, np.int64, counts.sum())
+        self._encode_new()
+        lengths = self.lengths[numbers]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[numbers] - (ends - lengths), lengths) + np.arange(lengths.sum())]
+        borders = np.concatenate([[0], ends])[np.cumsum(counts)].tolist()
+        end, start = END.to_bytes(2, "little"), 0
+        for border in borders:
+            yield ids[start:border].tobytes() + end
+            start = border
 
 
 @lru_cache(maxsize=2)

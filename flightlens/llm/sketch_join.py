@@ -32,7 +32,7 @@ from flightlens.llm.set_blocks import set_name, similar_across
 from flightlens.llm.texts import id_and_text, likely_in, map_rows, written
 from flightlens.operators.joins import join_checked
 
-KEPT = 128
+KEPT = 96
 #: Bits of a value that stay when its number of holders is put in front.
 TAIL = 44
 #: Lists in which two similar classes meet at least, unless they have fewer values.

@@ -113,13 +113,6 @@ class WordTable(dict):
         self._make_room()
         return map(self.__getitem__, words)
 
-    def learn(self, words: set[bytes], function: Callable[[list[bytes]], list[object]]) -> None:
-        """Compute all of ``words`` that are new in one call."""
-        self._make_room()
-        new = list(words.difference(self))
-        self.update(zip(new, function(new), strict=True))
-        self.size += sum(map(len, new))
-
 
 #: Hashing a word again is cheap, so this table may be small.
 _hashes = WordTable(xxhash.xxh3_64_intdigest, 300_000)
