@@ -53,13 +53,14 @@ def decode_requests(messages: DataFrame, value: str = "value") -> DataFrame:
         messages = messages.withColumnRenamed("timestamp", "broker_time")
     # Bytes that are not valid UTF-8 are not JSON text, whatever they contain.
     # The parser ignores text after a value. Inside an array with a mark behind it, such text moves the mark.
-    # Exploding one element keeps later filters from copying the parse expression.
+    # Exploding one element keeps later steps from copying the expression that made it.
     whole = F.expr(f"CASE WHEN is_valid_utf8(CAST(`{value}` AS STRING)) "
                    f"THEN try_parse_json(concat('[', CAST(`{value}` AS STRING), ',7]')) END")
     parsed = (messages.withColumn("_a", F.explode(F.array(whole)))
-              .withColumn("_v", F.expr("CASE WHEN try_variant_get(_a, '$[1]', 'int') = 7 "
-                                       "AND try_variant_get(_a, '$[2]', 'variant') IS NULL "
-                                       "THEN try_variant_get(_a, '$[0]', 'variant') END"))
+              .withColumn("_v", F.explode(F.array(F.expr(
+                  "CASE WHEN try_variant_get(_a, '$[1]', 'int') = 7 "
+                  "AND try_variant_get(_a, '$[2]', 'variant') IS NULL "
+                  "THEN try_variant_get(_a, '$[0]', 'variant') END"))))
               .drop("_a"))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     date_text = _field("FlightDate", "string")

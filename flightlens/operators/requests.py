@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.codes import clean_code, clean_text, decimal_text
 from flightlens.functions.delay import delay_class, delay_label
+from flightlens.functions.messages import encode_json
 from flightlens.functions.time import calendar_fields, day_bounds, parse_flight_date, \
     parse_iso_timestamp, utc_date
 from flightlens.operators.summaries import route_distances
@@ -24,6 +25,9 @@ REQUIRED_FIELDS = ["Carrier", "Origin", "Dest", "FlightDate", "DepDelay", "Dista
 
 PREPARED_COLUMNS = ["RequestId", "Timestamp", "Carrier", "FlightDate", "FlightNum", "Origin",
                     "Dest", "DepDelay", "Distance", "DayOfYear", "DayOfMonth", "DayOfWeek"]
+PREPARED_SCHEMA = ("RequestId STRING, Timestamp TIMESTAMP, Carrier STRING, FlightDate DATE, FlightNum STRING, "
+                   "Origin STRING, Dest STRING, DepDelay DOUBLE, Distance DOUBLE, DayOfYear INT, DayOfMonth INT, "
+                   "DayOfWeek INT")
 
 
 def coerce_form_requests(tasks: DataFrame) -> DataFrame:
@@ -48,14 +52,14 @@ def first_missing(fields: list[str]) -> Column:
     return expr
 
 
-def enrich_requests(tasks: DataFrame, flights: DataFrame) -> DataFrame:
+def enrich_requests(tasks: DataFrame, distances: DataFrame) -> DataFrame:
     """Typed requests with route distance, calendar fields and a reject reason.
 
-    The distance lookup is one row per directed route, so the join's build side
+    The lookup ``distances`` (Origin, Dest, Distance) is one row per directed route, so the join's build side
     is bounded by the number of airport pairs, not by the number of flights.
     """
     typed = coerce_form_requests(tasks).withColumnRenamed("_id", "RequestId")
-    with_distance = typed.join(route_distances(flights), ["Origin", "Dest"], "left")
+    with_distance = typed.join(distances, ["Origin", "Dest"], "left")
     cal = calendar_fields("FlightDate")
     return (with_distance
             .select(*[c for c in typed.columns], "Distance",
@@ -65,13 +69,31 @@ def enrich_requests(tasks: DataFrame, flights: DataFrame) -> DataFrame:
 
 def prepare_requests(tasks: DataFrame, flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split requests into scorable rows and rejects (with the first failing field)."""
-    enriched = enrich_requests(tasks, flights)
+    enriched = enrich_requests(tasks, route_distances(flights))
     good = enriched.where(F.col("reason").isNull()).select(*PREPARED_COLUMNS)
     rejects = enriched.where(F.col("reason").isNotNull()).select(
         "RequestId", "reason", *[c for c in PREPARED_COLUMNS if c != "RequestId"])
     return good, rejects
 
 
+def decided_requests(tasks: DataFrame, distances: DataFrame) -> DataFrame:
+    """Every request once: prepared with a null reason, or only its id and the reason why it can't be scored."""
+    enriched = enrich_requests(tasks, distances)
+    values = [c for c in PREPARED_COLUMNS if c != "RequestId"]
+    return enriched.select("RequestId", *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in values], "reason")
+
+
+REQUEST_MESSAGE_FIELDS = ["UUID", "Timestamp", "Carrier", "FlightDate", "FlightNum", "Origin", "Dest",
+                          "DepDelay", "Distance", "DayOfYear", "DayOfMonth", "DayOfWeek"]
+
+
+def request_messages_of(prepared: DataFrame) -> DataFrame:
+    """(key, value) messages of prepared requests; a null FlightNum is left out of the JSON."""
+    fields = prepared.withColumn("UUID", F.col("RequestId"))
+    return fields.select(F.col("RequestId").alias("key"),
+                         encode_json(REQUEST_MESSAGE_FIELDS, keep_nulls=False).alias("value"))
+
+
 def in_day(ts: str, iso_date: str) -> Column:
     """True for timestamps in [D, D+1) UTC; midnight of D counts, midnight of D+1 does not."""
     start, end = day_bounds(iso_date)

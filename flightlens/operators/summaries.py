@@ -22,6 +22,19 @@ def route_distances(flights: DataFrame) -> DataFrame:
             .agg(F.avg("Distance").alias("Distance")))
 
 
+def route_distance_sums(flights: DataFrame) -> DataFrame:
+    """Sum and number of known distances per month (``year-month``) and directed route, for lookups kept up month by month."""
+    return (flights.where(F.col("Distance").isNotNull())
+            .groupBy(F.concat_ws("-", "Year", "Month").alias("month"), "Origin", "Dest")
+            .agg(F.sum("Distance").alias("total"), F.count(F.lit(1)).alias("n")))
+
+
+def merged_distances(sums: DataFrame) -> DataFrame:
+    """Mean distance of each directed route from its monthly sums."""
+    return (sums.groupBy("Origin", "Dest")
+            .agg((F.sum("total") / F.sum("n")).alias("Distance")))
+
+
 def routes_by_distance(routes: DataFrame, k: int | None = 10, descending: bool = True) -> DataFrame:
     """Routes ranked by distance; ties by Origin then Dest; optionally the first ``k``.
 

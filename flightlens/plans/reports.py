@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.functions.delay import delay_class
+from flightlens.functions.messages import decode_requests
 from flightlens.ml import features
 from flightlens.operators import connections, drift, fleet, messages, pages, requests, rotations, search, summaries
 from flightlens.sources import tables
@@ -185,8 +187,8 @@ def request_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll answer for every request id on the topic (stand-in responses)."""
-    msgs = tables.request_messages(spark, data_dir)
-    return messages.response_status(messages.topic_ids(msgs), messages.stand_in_responses(msgs))
+    decoded = decode_requests(tables.request_messages(spark, data_dir))
+    return messages.response_status(decoded.withColumn("Prediction", delay_class("DepDelay")))
 
 
 def keyed_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +215,11 @@ def flight_search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                        tables.flights(spark, data_dir))
 
 
+def explain_empty_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which field stands in the way of every flight search without a match."""
+    return search.explain_empty_searches(tables.flight_searches(spark, data_dir), tables.flights(spark, data_dir))
+
+
 def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of five airplanes for every logged airplane search."""
     return search.search_airplanes(tables.airplane_searches(spark, data_dir),

@@ -1,13 +1,12 @@
 """Day buckets and the keyed result store on shared storage.
 
-A bucketed table is a folder with one ``day=YYYY-MM-DD`` sub-folder per day.
-Replacing a day overwrites only that sub-folder, so other days stay as they
-are; reads filter on ``day`` and Spark prunes the other folders.
-
-The keyed store is such a table with a key column: an upsert rewrites only
-the days its rows fall on, merging old rows that the new ones do not replace.
-The merged rows are checkpointed to the shared checkpoint folder before the
-overwrite, so the job never reads files it is replacing.
+A bucketed table holds each day's rows in a folder of its own, which a manifest
+names. Replacing days writes new folders first and switches the manifest last, so
+a job killed on the way leaves the old days readable, and other days are never
+touched. Readers open only the folders of the days they want.
+
+The keyed store is such a table with a key column: an upsert merges the stored
+rows of the days it touches that the new rows do not replace.
 """
 
 from __future__ import annotations
@@ -16,9 +15,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from flightlens.session import checkpoint_root
+from flightlens.sources.manifest import Manifest
+
+
+class ChangedMeanwhile(Exception):
+    """Another job has replaced a day since it was read."""
 
 
 def day_text(day) -> str:
@@ -34,39 +37,42 @@ def day_path(base: str, day) -> str:
     return f"{base.rstrip('/')}/day={day_text(day)}"
 
 
-def write_day(df: DataFrame, base: str, day, fmt: str = "parquet") -> str:
+def write_day(df: DataFrame, base: str, day, fmt: str = "parquet") -> None:
     """Replace the bucket of one day with ``df``, even when ``df`` has no rows."""
-    path = day_path(base, day)
-    df.drop(*[c for c in ["day"] if c in df.columns]).write.mode("overwrite").format(fmt).save(path)
-    return path
+    write_days(df.withColumn("day", F.lit(day_text(day)).cast("date")), base, [day], fmt)
 
 
 def read_days(spark: SparkSession, base: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """All buckets of a table, with ``day`` as a DATE column (declare it in ``schema``)."""
-    return spark.read.schema(schema).format(fmt).option("basePath", base).load(base)
+    table = Manifest(spark, base)
+    return table.load(list(table.read().values()), schema, fmt)
 
 
 def read_day(spark: SparkSession, base: str, day, schema: str, fmt: str = "parquet") -> DataFrame:
-    """One day's bucket; the filter on ``day`` prunes every other folder."""
-    return read_days(spark, base, schema, fmt).where(F.col("day") == F.lit(day_text(day)).cast("date"))
+    """One day's bucket; no other folder is opened."""
+    table = Manifest(spark, base)
+    found = table.read().get(day_text(day))
+    return table.load([found] if found else [], schema, fmt).where(F.col("day") == F.lit(day_text(day)).cast("date"))
 
 
-def write_days(df: DataFrame, base: str, days: list, fmt: str = "parquet") -> None:
-    """Replace exactly the buckets of ``days``: days with rows get them, the rest are emptied.
+def _written(table: Manifest, df: DataFrame, days: set[str], fmt: str = "parquet") -> dict[str, str | None]:
+    """Write rows to new folders; for each of ``days`` its folder, or None if it has no rows."""
+    folder = table.write(df, fmt, by="day")
+    found = {name.removeprefix("day=") for name in table.parts(folder)}
+    if found - days:
+        raise ValueError(f"rows outside the days to replace: {sorted(found - days)[:5]}")
+    return {d: f"{folder}/day={d}" if d in found else None for d in days}
 
-    Rows are written with dynamic partition overwrite, so only the days present
-    in ``df`` are replaced by that write; the days of the range that have no
-    rows are then overwritten with an empty bucket.
-    """
-    wanted = {day_text(d) for d in days}
-    present = {day_text(r[0]) for r in df.select("day").distinct().collect()}
-    if present - wanted:
-        raise ValueError(f"rows outside the days to replace: {sorted(present - wanted)[:5]}")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").format(fmt).save(base))
-    empty = df.limit(0).drop("day")
-    for d in sorted(wanted - present):
-        empty.write.mode("overwrite").format(fmt).save(day_path(base, d))
+
+def _switched(state: dict, days: dict[str, str | None]) -> dict:
+    return {d: folder for d, folder in {**state, **days}.items() if folder}
+
+
+def write_days(df: DataFrame, base: str, days: list, fmt: str = "parquet") -> None:
+    """Replace exactly the buckets of ``days``, all at once: those without rows are emptied."""
+    table = Manifest(df.sparkSession, base)
+    written = _written(table, df, {day_text(d) for d in days}, fmt)
+    table.change(lambda state: _switched(state, written))
 
 
 def upsert_by_key(new_rows: DataFrame, base: str, key: str) -> None:
@@ -74,23 +80,25 @@ def upsert_by_key(new_rows: DataFrame, base: str, key: str) -> None:
 
     Within each day touched, a new row replaces the stored row with the same
     key; stored rows of other keys stay. Days not touched are neither read nor
-    written. Each key is expected to belong to one day.
+    written. Each key is expected to belong to one day. If another job replaces
+    one of the days meanwhile, its rows are merged too.
     """
-    spark = new_rows.sparkSession
-    checkpoint_root(spark)
-    days = [r[0] for r in new_rows.select("day").distinct().collect()]
-    if not days:
+    checkpoint_root(new_rows.sparkSession)
+    new_rows = new_rows.checkpoint()
+    days = {day_text(r[0]) for r in new_rows.select("day").distinct().collect()}
+    table = Manifest(new_rows.sparkSession, base)
+    while days:
+        before = table.read()
+        stored = table.load([before[d] for d in sorted(days) if d in before], new_rows.schema)
+        written = _written(table, new_rows.unionByName(stored.join(new_rows.select(key), key, "left_anti")), days)
+
+        def switch(state: dict) -> dict:
+            if any(state.get(d) != before.get(d) for d in days):
+                raise ChangedMeanwhile
+            return _switched(state, written)
+
+        try:
+            table.change(switch)
+        except ChangedMeanwhile:
+            continue
         return
-    try:
-        stored = (spark.read.schema(new_rows.schema).option("basePath", base).parquet(base)
-                  .where(F.col("day").isin(days)))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        merged = new_rows
-    else:
-        kept = stored.join(new_rows.select(key), key, "left_anti")
-        merged = new_rows.unionByName(kept)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(base))

@@ -47,7 +47,7 @@ def test_score_day_twice_keeps_one_row_per_request(spark, sf01, scratch_dir):
     first = batch.score_day(spark, sf01, day="2016-11-15", out_dir=scratch_dir).count()
     second = batch.score_day(spark, sf01, day="2016-11-15", out_dir=scratch_dir)
     assert first == second.count() > 0
-    store = spark.read.parquet(f"{scratch_dir}/result_store")
+    store = buckets.read_days(spark, f"{scratch_dir}/result_store", "RequestId STRING, day DATE")
     assert store.count() == store.select("RequestId").distinct().count() == second.count()
     assert second.where(~F.col("Prediction").isin(0.0, 1.0, 2.0, 3.0)).count() == 0
 
@@ -97,3 +97,22 @@ def test_published_requests_parse_back(spark, sf01):
                          "Carrier", F.col("FlightDate").cast("date").alias("FlightDate"), "FlightNum", "Origin",
                          "Dest", "DepDelay", "Distance", "DayOfYear", "DayOfMonth", "DayOfWeek")
     assert back.exceptAll(good).count() == 0 and good.exceptAll(back).count() == 0
+
+
+def test_route_distances_are_kept_up_month_by_month(spark, scratch_dir):
+    # Made-up flights for the test.
+    def table(rows, name):
+        folder = f"{scratch_dir}/{name}"
+        spark.createDataFrame(rows, "Year int, Month int, Origin string, Dest string, Distance double") \
+            .write.parquet(f"{folder}/flights.parquet")
+        return folder
+
+    october = [(2016, 10, "ATL", "ORD", 600.0), (2016, 10, "ATL", "ORD", 602.0), (2016, 10, "SFO", "SEA", 679.0)]
+    november = [(2016, 11, "ATL", "ORD", 610.0), (2016, 11, "JFK", "BOS", 187.0), (2016, 11, "JFK", "SEA", None)]
+    out = f"{scratch_dir}/out"
+    batch.refresh_route_distances(spark, table(october, "first"), out_dir=out)
+    # October's flights are not in this table, so they can't have been read again.
+    grown = batch.refresh_route_distances(spark, table(november, "second"), out_dir=out, months=[(2016, 11)])
+    whole = batch.refresh_route_distances(spark, table(october + november, "whole"))
+    assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, whole.collect())) == [
+        ("ATL", "ORD", 604.0), ("JFK", "BOS", 187.0), ("SFO", "SEA", 679.0)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 
@@ -85,6 +86,31 @@ def test_pages_match_brute_force(spark):
         assert [k for _, k in page] == [order_key(f) for f in want]
 
 
+def test_empty_searches_match_brute_force(spark):
+    flights = make_flights(spark, 120)
+    # Made-up searches for the test: one field or several in the way, dates before, between and after all flights.
+    rows = [(1, "zz", None, None, None, None, None, 0), (2, "AA", "2016-01-09", "atl", None, None, None, 0),
+            (3, None, "2015-12-30", None, "sea", None, None, 5), (4, "aa", " 2016-01-02 ", "ATL", "BOS", "N2", "31", 0),
+            (5, None, "no date", None, None, None, None, 0), (6, "aa", None, None, None, None, None, 0),
+            (7, "DL", "2016-01-03", "SFO", "ORD", "n1", "3", 0), (8, None, "2016-02-01", None, None, None, None, 0),
+            (9, "b6", "2016-01-01", "jfk", "sea", "N1", "12", 0)]
+    searches = spark.createDataFrame(rows, make_searches(spark).schema)
+    fl, want = flights.collect(), set()
+    for s in searches.collect():
+        if brute_matches(fl, s):
+            continue
+        for field in search.FLIGHT_FIELDS:
+            if toks(s[field]):
+                left = brute_matches(fl, {**s.asDict(), field: None})
+                near = None
+                if field == "FlightDate" and s[field] != "no date":
+                    day = dt.date.fromisoformat(s[field].strip())
+                    dates = {dt.date.fromisoformat(f["FlightDate"]) for f in left}
+                    near = min(dates, key=lambda d: (abs(d - day), d), default=None)
+                want.add((s["search_id"], field, len(left), near))
+    assert {tuple(r) for r in search.explain_empty_searches(searches, flights).collect()} == want
+
+
 def test_pages_cover_each_match_once(spark):
     flights = make_flights(spark)
     starts = spark.createDataFrame([(100 + i, "aa", None, None, None, None, None, i * 15) for i in range(12)],
