@@ -76,8 +76,8 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _fold(3) == 1
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    stems = toxicity.learn_stems(documents.filter(~held_out).join(labels, "doc_id").select("text", "toxic"))
-    found = toxicity.score_toxicity(documents, stems)
+    labelled = documents.filter(~held_out).join(labels, "doc_id").select("text", "toxic")
+    found = toxicity.score_toxicity(documents, toxicity.learn_stems(labelled), toxicity.learn_threats(labelled))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -153,4 +153,21 @@ def test_toxicity_reads_clauses(spark, nothing):
     found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {"fool": 8.0})
     scores = [r.score for r in sorted(found.collect())]
     assert scores[0] > scores[1] > scores[2] > scores[3] == scores[4] == scores[5] == 0
-    assert toxicity.learn_stems(nothing.selectExpr("text", "1 as toxic")) == {}
+    assert toxicity.learn_stems(nothing.selectExpr("text", "1 as toxic")) == toxicity.learn_threats(nothing.selectExpr("text", "1 as toxic")) == {}
+
+
+def test_threats_weigh_what_the_labels_say(spark):
+    harmless = ["The late frost will kill your tomato plants.", "Exercise won't hurt you", "Two litres of water will not hurt you. " * 40]
+    labelled = [(f"{text} {i}", 0) for i in range(20) for text in harmless]
+    threat = [(f"I am killing you {i}", 1) for i in range(20)]
+    texts = spark.createDataFrame(list(enumerate([*harmless, "We are killing them"])), "doc_id long, text string")
+
+    def scores(rows) -> list:
+        learned = toxicity.learn_threats(spark.createDataFrame(rows, "text string, toxic int"))
+        return [r.score for r in toxicity.score_toxicity(texts, {}, learned).orderBy("doc_id").collect()]
+
+    assert scores([*labelled, ("I will destroy you", 1)]) == [0, 0, 0, 0]
+    # Plain threats are mostly toxic here, but not always, and negated ones never.
+    mixed = scores([*labelled[:12], *threat])
+    clear = scores([*[r for r in labelled if "tomato" not in r[0]], *threat])
+    assert 0 < mixed[3] < clear[3] and mixed[1:3] == clear[1:3] == [0, 0]
