@@ -7,7 +7,8 @@ exporters usually do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.functions.messages import JSON_TIMESTAMP_FORMAT
 
@@ -33,6 +34,15 @@ def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_OPTIONS).json(path)
 
 
-def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """JSON text with the schema inferred from the data."""
-    return spark.read.options(**_OPTIONS).json(path)
+def read_json_variants(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines whose schema isn't known: each line as one VARIANT in column ``line``.
+
+    Fields are taken out and typed by who reads them, so the files are read once and an
+    empty export needs no care.
+    """
+    return spark.read.option("singleVariantColumn", "line").json(path)
+
+
+def variant_field(name: str, typ: str, column: str = "line") -> Column:
+    """A field of a VARIANT column, null if it is missing or of another kind."""
+    return F.try_variant_get(F.col(column), f"$.{name}", typ).alias(name)
