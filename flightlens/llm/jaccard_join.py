@@ -1,135 +1,35 @@
 """Near-duplicate documents: an n-gram Jaccard join with prefix filters under several token orders.
 
-A document's tokens are its distinct word shingles. Texts with the same tokens
-form one class, and only classes are compared. Two classes whose similarity
-reaches the threshold share at least a known number of tokens, so under any
-order of all tokens they share one within a short prefix. Three orders are used:
-
-1. By one hash. The ``SAMPLE`` first tokens stand for the class; a smaller class
-   is there as a whole.
-2. Of these, by how many classes hold them, rarest first. Only tokens in the
-   prefix under this order bring classes together, so a passage that many
-   different documents quote does not.
-3. By another hash. Pairs that share too few of their first ``CHECK`` tokens go.
-
-What passes is compared by all its tokens. For classes larger than a sample the
-least number of shared tokens is a tail bound: a pair at the threshold is missed
-with a probability below 1e-12, like that of a hash collision. Smaller ones are exact.
-
-A group of thousands of near copies is not compared pair by pair. Its classes are
-first compared with centres, members picked at random for each token. After
-``ROUNDS`` of this only classes of different components are compared.
+A document's tokens are its distinct word shingles. Texts with the same tokens form one
+class, and only classes are compared. Two classes whose similarity reaches the threshold
+share at least a known number of tokens, so under any order of all tokens they share
+some within a short prefix. Orders are made in two ways:
+
+* each of the hashes in ``ORDERS`` puts all tokens in an order of its own, and the first
+  ``KEPT`` stand for a class; a smaller class is there as a whole;
+* among these, tokens are taken rarest first, so a passage that many different
+  documents quote brings nobody together.
+
+A pair has to share enough prefix tokens under every one of the orders before it is
+compared by all its tokens (see ``linking``). For classes larger than ``KEPT`` the least
+number of shared tokens is a tail bound: a pair at the threshold is missed with a
+probability below 1e-11, like that of a hash collision. Smaller ones are exact.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.graph import components
-from flightlens.llm.texts import id_and_text, likely_in, map_rows, window_hashes, word_hashes, written
-
-SAMPLE = 256
-CHECK = 64
-#: Times that classes are compared with centres before all that is left is compared.
-ROUNDS = 2
-#: -ln of the probability with which a pair at the threshold may be missed.
-CERTAINTY = 27.6
-
-
-def least_shared(sample: int, threshold: float) -> int:
-    """Tokens that two similar sets share among the first ``sample`` of their union, by the Chernoff bound."""
-    for shared in range(math.floor(threshold * sample), 0, -1):
-        share = shared / sample
-        distance = share * math.log(share / threshold) + (1 - share) * math.log((1 - share) / (1 - threshold))
-        if sample * distance >= CERTAINTY:
-            return shared
-    return 1
-
-
-def shingles(text: str, width: int) -> np.ndarray:
-    """Sorted hashes of the distinct ``width``-word shingles; fewer words make one shingle; A-Z in lower case."""
-    words = word_hashes(text.encode().lower().split())
-    return np.unique(window_hashes(words, min(width, len(words)) or 1))
-
-
-def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, class (hash of the whole set), size, and the first tokens under both hash orders."""
-
-    def sketch(batch: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for doc, text in batch.itertuples(index=False):
-            tokens = shingles(text, width)
-            other = np.sort(tokens * np.uint64(0xD6E8FEB86659FD93))[:CHECK]
-            name = xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
-            rows.append((doc, name, len(tokens), (tokens[:SAMPLE] >> np.uint64(20)).astype(np.int32), (other >> np.uint64(20)).astype(np.int32)))
-        return pd.DataFrame(rows, columns=["doc_id", "class", "size", "tokens", "check"])
-
-    schema = "doc_id long, class long, size int, tokens array<int>, check array<int>"
-    return map_rows(id_and_text(documents), sketch, schema)
-
-
-def _needed(size: Column, sample: int, threshold: float) -> Column:
-    return F.least(F.ceil(size * threshold - 1e-9), F.lit(least_shared(sample, threshold))).cast("int")
+from flightlens.llm.linking import join_groups
+from flightlens.llm.set_blocks import set_name, shingles
+from flightlens.llm.texts import id_and_text, map_rows, written
 
-
-def _prefixes(classes: DataFrame, threshold: float) -> DataFrame:
-    """(token, class, from_end) for tokens that may bring similar classes together; from_end is 0 for the commonest."""
-    tokens = classes.select("class", "size", F.explode("tokens").alias("token"))
-    common = written(tokens.groupBy("token").count().filter("count > 1"))
-    shared = likely_in(tokens, "token", common).join(common, "token").groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("found"))
-    length = F.size("found") - _needed(F.col("size"), SAMPLE, threshold) + 1
-    kept = shared.filter(length > 0).select("class", F.posexplode(F.reverse(F.slice("found", F.lit(1), length))).alias("from_end", "t"))
-    return kept.select(F.col("t.token").alias("token"), "class", "from_end")
-
-
-def _similar(pairs: DataFrame, checks: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) that reach the threshold."""
-    for end in ("a", "b"):
-        pairs = pairs.join(checks.select(F.col("class").alias(end), F.col("check").alias(f"check_{end}"), F.col("needed").alias(f"needed_{end}")), end)
-    shared = F.size(F.array_intersect("check_a", "check_b"))
-    pairs = pairs.filter(shared >= F.least("needed_a", "needed_b")).select("a", "b")
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("class").alias(end), F.col("all").alias(f"all_{end}")), end)
-    both = F.size(F.array_intersect("all_a", "all_b"))
-    percent = round(100 * threshold)
-    return pairs.filter(100 * both >= percent * (F.size("all_a") + F.size("all_b") - both)).select("a", "b").distinct()
-
-
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
-
-
-def _with_centres(rows: DataFrame, seed: int) -> DataFrame:
-    """Each class with a random member of each of its tokens, if that is of another component."""
-    centre = F.min_by(F.struct(F.col("class").alias("centre"), F.col("component").alias("of")), F.xxhash64("token", "class", F.lit(seed)))
-    centres = rows.groupBy("token").agg(centre.alias("c")).select("token", "c.*")
-    return _pairs(rows.join(centres, "token").filter("component != of"), "class", "centre")
-
-
-def _open_tokens(prefixes: DataFrame, links: DataFrame) -> DataFrame:
-    """(token, class, component) for tokens that still occur in several components."""
-    found = components(links).withColumnRenamed("id", "class")
-    placed = written(prefixes.join(found, "class", "left").select("token", "class", F.coalesce("component", "class").alias("component")))
-    several = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    return written(placed.join(several.select("token"), "token"))
-
-
-def _apart(placed: DataFrame) -> DataFrame:
-    """All pairs of classes that share a token but not a component.
-
-    One component of each token, most likely its largest, is only compared with the others.
-    """
-    main = placed.groupBy("token").agg(F.min_by("component", F.xxhash64("token", "class")).alias("main"))
-    rows = placed.join(main, "token")
-    others = rows.select("token", F.col("class").alias("y"), F.col("component").alias("of_y"), (F.col("component") == F.col("main")).alias("in_main"))
-    outside = rows.filter("component != main").select("token", F.col("class").alias("x"), F.col("component").alias("of_x"))
-    return _pairs(outside.join(others, "token").filter("of_x != of_y and (in_main or x < y)"), "x", "y")
+KEPT = 64
+#: Odd factors: multiplied with a token's hash, each puts all tokens in another order.
+ORDERS = (1, 0xD6E8FEB86659FD93)
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -138,39 +38,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     Returns doc_id, n_shingles and component_id (the smallest doc_id reachable over
     links, itself included), a row for each input row. Null and empty texts have no
     shingles and link with nothing. Rows that share a doc_id are judged by their own texts.
+    A row without doc_id is only recognised as a copy of another.
     """
-    drawn = _sketches(documents, width)
-    # Only one copy of each class's tokens is written; sketching twice is cheaper than a second one.
-    sketches = written(drawn.select("doc_id", "class", "size"))
-    filled = sketches.filter("size > 0")
-    first = [F.first(c).alias(c) for c in ("size", "tokens", "check")]
-    classes = written(drawn.filter("size > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), *first))
-    prefixes = written(_prefixes(classes, threshold))
-    compared = prefixes.select("class").distinct()
-    members = written(classes.join(compared, "class").select("doc_id", "class", "check", _needed(F.col("size"), CHECK, threshold).alias("needed")))
-    checks = members.drop("doc_id")
-    texts = likely_in(id_and_text(documents), "doc_id", members).join(members.select("doc_id", "class"), "doc_id")
-
-    def whole(batch: pd.DataFrame) -> pd.DataFrame:
-        found = [shingles(t, width) for t in batch["text"]]
-        own = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in found]
-        rows = pd.DataFrame({"class": own, "all": [s.astype(np.int64) for s in found]})
-        return rows[rows["class"].to_numpy(np.int64) == batch["class"].to_numpy(np.int64)]
+    columns = [f"kept{i}" for i in range(len(ORDERS))]
 
-    sets = written(map_rows(texts.select("class", "text"), whole, "class long, all array<long>"))
-
-    # Near copies have their common tokens in common, so these reach the same few centres.
-    common = prefixes.filter("from_end < 3").select("token", "class", F.col("class").alias("component"))
-    links = written(_similar(_with_centres(common, 0), checks, sets, threshold))
-    for seed in range(1, ROUNDS):
-        placed = _open_tokens(prefixes, links)
-        links = written(links.unionByName(_similar(_with_centres(placed, seed), checks, sets, threshold)))
-    placed = _open_tokens(prefixes, links)
-    links = links.unionByName(_similar(_apart(placed), checks, sets, threshold))
+    def sample(batch: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for doc, text in batch.itertuples(index=False):
+            tokens = shingles(text, width)
+            first = [np.sort(tokens * np.uint64(factor))[:KEPT].view(np.int64) for factor in ORDERS]
+            rows.append((doc, set_name(tokens), len(tokens), *first))
+        return pd.DataFrame(rows, columns=["doc_id", "class", "size", *columns])
 
-    found = components(links).withColumnRenamed("id", "class")
-    joined = filled.select("doc_id", "class").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = joined.select("class", "component").distinct().join(smallest, "component").select("class", "component_id")
-    out = sketches.select("doc_id", "class", "size").join(of_class, "class", "left")
-    return out.select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    arrays = ", ".join(f"{c} array<long>" for c in columns)
+    rows = map_rows(id_and_text(documents), sample, f"doc_id long, class long, size long, {arrays}")
+    return join_groups(documents, written(rows.withColumn("id", F.monotonically_increasing_id())), KEPT, width, threshold)

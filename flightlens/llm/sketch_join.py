@@ -3,116 +3,27 @@
 A document's sketch is the ``KEPT`` smallest values of one hash over its distinct
 word shingles. The smallest values of two documents' union are in both sketches as
 often as their shingles are shared, so similar documents share at least a known
-number of retained values. Texts with the same shingles form one class.
+number of retained values. Inverted lists of the rarest ones bring them together, the
+number of lists in which two meet tells whether their union's sketch can reach the
+threshold, and the full shingle sets confirm each link (see ``linking``). Texts with the
+same shingles form one class.
 
-1. Inverted lists: of each sketch only the rarest values are listed, as many as it
-   takes for two similar classes to meet in ``OVERLAP`` lists. Frequent word pairs
-   bring nobody together.
-2. Each class first meets a centre: of the classes in its lists, the one whose values
-   most others have, which in a group of near copies is close to the original. This
-   settles most of a group in one comparison for each class.
-3. What still lies in different components is compared in two ways. Short lists are
-   joined, and pairs that meet too rarely for their union's sketch to reach the
-   threshold go. Long lists are compared as a whole, at the homes of their classes.
-
-Every link is confirmed on the full shingle sets. Below ``KEPT`` shingles the search
-is exact too; above, a pair at the threshold is missed with a probability under 1e-12.
+Below ``KEPT`` shingles the search is exact; above, a pair at the threshold is missed
+with a probability under 1e-12.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.graph import components
-from flightlens.llm.jaccard_join import least_shared, shingles
-from flightlens.llm.set_blocks import set_name, similar_across
-from flightlens.llm.texts import id_and_text, likely_in, map_rows, written
-from flightlens.operators.joins import join_checked
+from flightlens.llm.linking import join_groups
+from flightlens.llm.set_blocks import set_name, shingles
+from flightlens.llm.texts import id_and_text, map_rows, written
 
 KEPT = 96
-#: Bits of a value that stay when its number of holders is put in front.
-TAIL = 44
-#: Lists in which two similar classes meet at least, unless they have fewer values.
-OVERLAP = 4
-#: Classes in a list from which on it is compared as a whole.
-LONG_LIST = 64
-
-
-def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    def sketch(batch: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for doc, text in batch.itertuples(index=False):
-            tokens = shingles(text, width)
-            rows.append((doc, set_name(tokens), len(tokens), tokens[:KEPT].view(np.int64)))
-        return pd.DataFrame(rows, columns=["doc_id", "class", "size", "kept"])
-
-    rows = map_rows(id_and_text(documents), sketch, "doc_id long, class long, size long, kept array<long>")
-    return rows.withColumn("id", F.monotonically_increasing_id())
-
-
-def _lists(classes: DataFrame, threshold: float) -> DataFrame:
-    """(value, id, size, enough, weight): the inverted lists.
-
-    ``enough`` is the number of lists in which the class meets any similar one, and
-    ``weight`` tells how widely its values are held. A listed value has the number of
-    its holders in front, so that it sorts rarest first.
-    """
-    values = classes.select("id", "size", F.explode("kept").alias("value"))
-    common = written(values.groupBy("value").count().filter("count > 1"))
-    ranked = (F.shiftleft(F.least("count", F.lit((1 << 19) - 1)), TAIL) + F.col("value").bitwiseAND((1 << TAIL) - 1)).alias("value")
-    shared = likely_in(values, "value", common).join(common, "value").select("id", "size", ranked)
-    found = shared.groupBy("id", "size").agg(F.sort_array(F.collect_list("value")).alias("found"))
-    needed = F.least(F.ceil(F.col("size") * threshold - 1e-9), F.lit(least_shared(KEPT, threshold))).cast("int")
-    enough = F.least(F.lit(OVERLAP), needed)
-    listed = F.slice("found", F.lit(1), F.greatest(F.size("found") - needed + enough, F.lit(0)))
-    rows = found.select("id", "size", enough.alias("enough"), listed.alias("listed"))
-    weight = F.aggregate("listed", F.lit(0).cast("long"), lambda total, v: total + F.shiftright(v, TAIL))
-    return rows.select(F.explode("listed").alias("value"), "id", "size", "enough", weight.alias("weight"))
-
-
-def _fits(size: Column, other: Column, threshold: float) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return (size >= threshold * other - 1e-9) & (other >= threshold * size - 1e-9)
-
-
-def _to_centres(lists: DataFrame, threshold: float) -> DataFrame:
-    """(id, home): the centre that each class shares most lists with, if it shares enough."""
-    centre = F.max_by(F.struct(F.col("id").alias("home"), F.col("size").alias("of")), F.struct("weight", "id"))
-    centres = lists.groupBy("value").agg(centre.alias("c"), F.count("*").alias("n")).filter("n > 1").select("value", "c.*")
-    met = lists.select("value", "id", "size", "enough").join(centres, "value").filter((F.col("id") != F.col("home")) & _fits(F.col("size"), F.col("of"), threshold))
-    counted = met.groupBy("id", "enough", "home").count().filter("count >= enough")
-    return counted.groupBy("id").agg(F.max_by("home", F.struct("count", "home")).alias("home"))
-
-
-def _short_pairs(lists: DataFrame, threshold: float) -> DataFrame:
-    """(home, id): pairs of different components that meet in enough of the short lists."""
-    left, right = (lists.select("value", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "enough", "component")]) for end in "ab")
-    apart = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-    met = left.join(right, "value").filter(apart & _fits(F.col("size_a"), F.col("size_b"), threshold))
-    counted = met.groupBy("id_a", "id_b").agg(F.count("*").alias("n"), F.first(F.least("enough_a", "enough_b")).alias("enough"))
-    return counted.filter("n >= enough").select(F.col("id_a").alias("home"), F.col("id_b").alias("id"))
-
-
-def _long_visits(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Homes (home, id) of the classes in long lists, and visits (home, id) that bring all pairs together.
-
-    A class is at home in its longest list. In each list, classes outside its largest
-    component visit the homes of all that are in it.
-    """
-    at_home = written(lists.groupBy("id").agg(F.max_by("value", F.struct("n", "value")).alias("home")))
-    main = lists.groupBy("value", "component").count().groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    homes = lists.join(at_home, "id").select("value", "home").distinct()
-    outside = lists.join(main, "value").filter("component != main").select("value", "id")
-    return at_home.select("home", "id"), outside.join(homes, "value").select("home", "id").distinct()
-
-
-def _single_homes(visits: DataFrame) -> DataFrame:
-    """Rows for comparing each class with the one class that its home is."""
-    members = visits.select("home").distinct().select("home", F.col("home").alias("id"), F.lit(False).alias("visitor"))
-    return visits.select("home", "id", F.lit(True).alias("visitor")).unionByName(members)
 
 
 def near_duplicates(documents: DataFrame, width: int = 2, threshold: float = 0.8) -> DataFrame:
@@ -124,33 +35,14 @@ def near_duplicates(documents: DataFrame, width: int = 2, threshold: float = 0.8
     and empty texts have none and link with nothing. Rows that share a doc_id are judged
     by their own texts. A row without doc_id is only recognised as a copy of another.
     """
-    sketched = written(_sketches(documents, width))
-    drawn = sketched.filter("size > 0")
-    # A class goes by the id of its first row: counted ids take far less space than hashes.
-    first = F.min_by(F.struct("doc_id", "size", "id"), F.struct(F.col("doc_id").isNull(), "doc_id", "id"))
-    known = written(drawn.groupBy("class").agg(first.alias("f")).select("class", "f.*"))
-    # No row repeats, so nothing has to be spread if the classes are too many to broadcast.
-    lists = written(_lists(join_checked(drawn.select("size", "kept", "id"), known.select("id"), ["id"], salt_buckets=1), threshold))
-
-    def compared(rows: DataFrame, placed: DataFrame | None) -> DataFrame:
-        """Links found by the visits in ``rows`` (home, id, visitor)."""
-        of = rows.join(known, "id").filter("doc_id is not null")
-        of = of.withColumn("component", F.col("id")) if placed is None else of.join(placed, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        return written(similar_across(documents, of, width, threshold))
 
-    links = compared(_single_homes(written(_to_centres(lists, threshold))), None)
-    placed = written(components(links))
-    sides = lists.drop("weight").join(placed, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = sides.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    open_lists = written(sides.join(several.filter("low != high").select("value", "n"), "value"))
-    short = _single_homes(written(_short_pairs(open_lists.filter(F.col("n") <= LONG_LIST), threshold)))
-    members, visits = _long_visits(open_lists.filter(F.col("n") > LONG_LIST))
-    long = members.withColumn("visitor", F.lit(False)).unionByName(visits.withColumn("visitor", F.lit(True)))
-    links = links.unionByName(compared(short.unionByName(long), placed))
+    def sketch(batch: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for doc, text in batch.itertuples(index=False):
+            tokens = shingles(text, width)
+            rows.append((doc, set_name(tokens), len(tokens), tokens[:KEPT].view(np.int64)))
+        return pd.DataFrame(rows, columns=["doc_id", "class", "size", "kept0"])
 
-    joined = known.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = joined.join(smallest, "component").select("class", "component_id")
-    out = sketched.select("doc_id", "class", "size").join(of_class, "class", "left")
-    component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
+    rows = map_rows(id_and_text(documents), sketch, "doc_id long, class long, size long, kept0 array<long>")
+    found = join_groups(documents, written(rows.withColumn("id", F.monotonically_increasing_id())), KEPT, width, threshold)
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

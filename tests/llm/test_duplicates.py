@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.llm import sketch_join
+from flightlens.llm import linking, sketch_join
 from flightlens.llm.graph import components
 from flightlens.llm.jaccard_join import near_duplicates
 from flightlens.llm.substring_dedup import remove_repeats
@@ -54,7 +54,7 @@ def test_sketched_components_match_brute_force(documents, rows):
 
 def test_sketched_group_with_outliers(spark, monkeypatch):
     """Copies with 0 to 29 of 150 words changed: some link with the original, some only with each other, some with none."""
-    monkeypatch.setattr(sketch_join, "LONG_LIST", 8)
+    monkeypatch.setattr(linking, "LONG_LIST", 8)
     words, rows = prose(9, 150, 4_000).split(), []
     for i in range(120):
         own = list(words)
