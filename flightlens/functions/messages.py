@@ -28,7 +28,7 @@ def _field_type(name: str) -> Column:
     return F.expr(f"schema_of_variant(try_variant_get(_v, '$.{name}', 'variant'))")
 
 
-def _is_number(name: str) -> Column:
+def is_number(name: str) -> Column:
     """True when the field is a JSON number; false when absent, null or any other type."""
     t = _field_type(name)
     numeric = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
@@ -75,8 +75,8 @@ def decode_requests(messages: DataFrame, value: str = "value") -> DataFrame:
                           & parse_date_text(date_text).isNotNull()
                           & (_field_type("FlightDate") == "STRING"), F.lit(False)),
               F.lit("bad_date"))
-        .when(~_is_number("DepDelay"), F.lit("bad_delay"))
-        .when(~_is_number("Distance"), F.lit("missing_distance"))
+        .when(~is_number("DepDelay"), F.lit("bad_delay"))
+        .when(~is_number("Distance"), F.lit("missing_distance"))
     )
     with_reason = parsed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -99,6 +99,11 @@ def decode_requests(messages: DataFrame, value: str = "value") -> DataFrame:
             .drop("_v"))
 
 
+def variant_field(name: str, typ: str, column: str) -> Column:
+    """A field of a VARIANT column, null if it is missing or of another kind."""
+    return F.try_variant_get(F.col(column), f"$.{name}", typ).alias(name)
+
+
 # Timestamp format with six fraction digits and no zone: values are UTC.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 

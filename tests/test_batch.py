@@ -116,3 +116,19 @@ def test_route_distances_are_kept_up_month_by_month(spark, scratch_dir):
     whole = batch.refresh_route_distances(spark, table(october + november, "whole"))
     assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, whole.collect())) == [
         ("ATL", "ORD", 604.0), ("JFK", "BOS", 187.0), ("SFO", "SEA", 679.0)]
+
+
+def test_recovered_requests_are_sent_again_once(spark, sf01, scratch_dir):
+    from flightlens.operators.messages import validate_request_messages
+    from flightlens.sources import tables
+    from flightlens.sources.topic import Topic, read_published
+    for _ in range(2):
+        found = batch.recover_rejected_requests(spark, sf01, out_dir=scratch_dir)
+    ids = [r.uuid for r in found.where("recovered").select("uuid").distinct().collect()]
+    sent = read_published(spark, Topic("delay_requests", path=f"{scratch_dir}/topic"))
+    assert ids and sorted(r.key.decode() for r in sent.collect()) == sorted(ids)
+    # What was sent passes the check that the first attempt failed.
+    again = sent.select(F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "timestamp", "value")
+    assert validate_request_messages(again).where("reason is not null").count() == 0
+    rejected = validate_request_messages(tables.request_messages(spark, sf01)).where("reason is not null").count()
+    assert found.count() == rejected
