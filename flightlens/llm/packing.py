@@ -37,7 +37,9 @@ QUEUES = 63
 #: Queues in a shared queue, about: sources are dealt to them by a hash.
 INNER = 64
 #: Bytes of text whose new words are given to the tokenizer together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
+#: Words in one call of the tokenizer, whose answers take a hundred times their size.
+CALL = 16384
 
 
 #: A sentence or clause mark behind a word, which is a token of its own.
@@ -64,7 +66,7 @@ class WordIds:
         self.plain.normalizer = None
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.numbers = WordTable(self._number, 1_200_000)
+        self.numbers = WordTable(self._number, 700_000)
         self._forget()
 
     def _forget(self) -> None:
@@ -77,7 +79,11 @@ class WordIds:
         return len(self.numbers)
 
     def _encode_new(self) -> None:
-        words = [w.decode() for w in self.new]
+        for at in range(0, len(self.new), CALL):
+            self._encode([w.decode() for w in self.new[at : at + CALL]])
+        self.new.clear()
+
+    def _encode(self, words: list[str]) -> None:
         plain = np.fromiter((PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
         starts, lengths = np.zeros((2, len(words)), np.int64)
         for tokenizer, own in ((self.plain, np.flatnonzero(plain)), (self.tokenizer, np.flatnonzero(~plain))):
@@ -86,7 +92,6 @@ class WordIds:
             starts[own] = len(self.ids) + np.cumsum(lengths[own]) - lengths[own]
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(e.ids for e in found), "<u2")])
         self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
-        self.new.clear()
 
     def words(self, text: str) -> list[bytes]:
         raw = text.encode()
