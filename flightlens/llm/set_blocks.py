@@ -1,9 +1,10 @@
 """Exact set comparisons, many at a time: visitors against the members of a home.
 
 A home gathers texts that may be similar to each other. A visitor is compared with
-all members of a home at once, through an index from tokens to members, and only
-links between different components come back, one for each component it meets. So
-neither the pairs of a large group nor its links are ever written out.
+all members of a home at once, through an index from tokens to members. Only links
+between different components come back, and components that a link has joined count as
+one from then on. So neither the pairs of a large group nor its links are ever written
+out, but at most one link for each text.
 """
 
 from __future__ import annotations
@@ -35,25 +36,39 @@ def set_name(tokens: np.ndarray) -> int:
 
 
 class Members:
-    """Members of a home, indexed by token."""
+    """Members of a home, indexed by token, and which components the links found so far have joined."""
 
     def __init__(self, names: list[int], components: list[int], sets: list[np.ndarray]):
-        self.names, self.components = np.array(names, np.int64), np.array(components, np.int64)
+        self.names, self.roots = np.array(names, np.int64), np.array(components, np.int64)
+        self.joined: dict[int, int] = {}
         self.sizes = np.array([len(s) for s in sets], np.int64)
         tokens = np.concatenate(sets)
         owners = np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(tokens, kind="stable")
         self.tokens, self.owners = tokens[order], owners[order]
 
+    def root(self, component: int) -> int:
+        """The component that ``component`` has become part of."""
+        way = []
+        while component in self.joined:
+            way.append(component)
+            component = self.joined[component]
+        self.joined.update(dict.fromkeys(way, component))
+        return component
+
     def links(self, name: int, component: int, own: np.ndarray, percent: int) -> list[tuple[int, int]]:
-        """(name, member) for one similar member of each other component."""
+        """(name, member) for one similar member of each other component; all these are one component afterwards."""
         low, high = np.searchsorted(self.tokens, own), np.searchsorted(self.tokens, own, side="right")
         counts = high - low
         places = np.arange(counts.sum()) + np.repeat(low - (np.cumsum(counts) - counts), counts)
         shared = np.bincount(self.owners[places], minlength=len(self.names))
         similar = 100 * shared >= percent * (self.sizes + len(own) - shared)
-        found = np.flatnonzero(similar & (self.components != component))
-        _, first = np.unique(self.components[found], return_index=True)
+        root = self.root(component)
+        found = np.flatnonzero(similar & (self.roots != root))
+        others, first = np.unique(self.roots[found], return_index=True)
+        if len(others):
+            self.joined.update(dict.fromkeys(others.tolist(), root))
+            self.roots[np.isin(self.roots, others)] = root
         return [(name, int(m)) for m in self.names[found[first]]]
 
 
@@ -75,7 +90,7 @@ def similar_across(documents: DataFrame, rows: DataFrame, width: int, threshold:
 
     ``rows`` has home, visitor (boolean), id, doc_id and class of a text (the name of its
     tokens), component, and size (number of tokens). Texts are read again, so that only ids are
-    shuffled up to here. For each visitor and component at most one link of a cell is given.
+    shuffled up to here. Links that join nothing new within a cell are left out.
     """
     percent = round(100 * threshold)
     placed = written(_cells(rows))
