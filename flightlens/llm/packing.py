@@ -66,7 +66,7 @@ class WordIds:
         self.plain.normalizer = None
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.numbers = WordTable(self._number, 700_000)
+        self.numbers = WordTable(self._number, 700_000, self._forget)
         self._forget()
 
     def _forget(self) -> None:
@@ -112,10 +112,7 @@ class WordIds:
 
     def _together(self, texts: list[list[bytes]]) -> Iterator[bytes]:
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        found = self.numbers.of(chain.from_iterable(texts))
-        if not self.numbers:
-            self._forget()
-        numbers = np.fromiter(found, np.int64, counts.sum())
+        numbers = np.fromiter(self.numbers.of(chain.from_iterable(texts)), np.int64, counts.sum())
         self._encode_new()
         lengths = self.lengths[numbers]
         ends = np.cumsum(lengths)
@@ -137,7 +134,8 @@ def _tokenized(documents: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        # Few texts at a time, as their ids are held three times on the way out.
+        for batch in (b[i : i + 2000] for b in batches for i in range(0, max(len(b), 1), 2000)):
             rows = []
             for doc, source, ids in zip(batch["doc_id"], batch["source"], _word_ids(path).texts(batch["text"].tolist()), strict=True):
                 rows.append((doc, source, part, seen.get(source, 0), len(ids) // 2, ids))

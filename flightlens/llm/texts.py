@@ -42,12 +42,13 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 def add_from_text(documents: DataFrame, function: Callable[[str], tuple], fields: str) -> DataFrame:
     """All columns of ``documents`` and the fields that ``function`` makes of its text (null: empty).
 
-    Fields replace columns of the same name.
+    Fields replace columns of the same name. ``function`` uses no word table.
     """
     names = [field.split()[0] for field in fields.split(",")]
 
     @F.pandas_udf(fields)
     def run(texts: pd.Series) -> pd.DataFrame:
+        WordTable.use(None)
         return pd.DataFrame([function(t) for t in texts], columns=names)
 
     made = documents.select(F.struct("*").alias("input"), run(F.coalesce("text", F.lit(""))).alias("made"))
@@ -88,9 +89,9 @@ class WordTable(dict):
 
     in_use: WordTable | None = None
 
-    def __init__(self, function: Callable[[bytes], object], limit: int = WORD_CACHE):
+    def __init__(self, function: Callable[[bytes], object], limit: int = WORD_CACHE, emptied: Callable[[], None] | None = None):
         super().__init__()
-        self.function, self.limit, self.size = function, limit, 0
+        self.function, self.limit, self.emptied, self.size = function, limit, emptied, 0
 
     def __missing__(self, word: bytes) -> object:
         value = self[word] = self.function(word)
@@ -100,12 +101,19 @@ class WordTable(dict):
     def clear(self) -> None:
         super().clear()
         self.size = 0
+        if self.emptied:
+            self.emptied()
 
-    def _make_room(self) -> None:
-        if WordTable.in_use is not self:
+    @staticmethod
+    def use(table: WordTable | None) -> None:
+        """Empty the table in use, unless it is this one. Steps without a table say None."""
+        if WordTable.in_use is not table:
             if WordTable.in_use is not None:
                 WordTable.in_use.clear()
-            WordTable.in_use = self
+            WordTable.in_use = table
+
+    def _make_room(self) -> None:
+        WordTable.use(self)
         if len(self) > self.limit or self.size > WORD_BYTES:
             self.clear()
 
