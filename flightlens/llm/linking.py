@@ -95,13 +95,25 @@ def _to_centres(lists: DataFrame, orders: int, threshold: float) -> DataFrame:
     return counted.groupBy("id").agg(F.max_by("home", F.struct("met0", "home")).alias("home"))
 
 
-def _short_pairs(lists: DataFrame, orders: int, threshold: float) -> DataFrame:
-    """(home, id): pairs of different components that meet in enough of the short lists."""
+def _short_pairs(open_lists: DataFrame, orders: int, threshold: float) -> DataFrame:
+    """(home, id): pairs of different components that meet in enough of the short lists.
+
+    Long lists of the first order bring their classes together by themselves. Where both
+    classes are in long lists of a further order, their meetings there aren't counted, so
+    that order rules nothing out.
+    """
+    lists = open_lists.filter(F.col("n") <= LONG_LIST)
     left, right = (lists.select("value", "order", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "enough", "component")]) for end in "ab")
     apart = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
     met = left.join(right, ["value", "order"]).filter(apart & _fits(F.col("size_a"), F.col("size_b"), threshold))
     counted = met.groupBy("id_a", "id_b").agg(F.first(F.least("enough_a", "enough_b")).alias("enough"), *_meetings(orders))
-    return counted.filter(F.least("enough", *_met(orders)) == F.col("enough")).select(F.col("id_a").alias("home"), F.col("id_b").alias("id"))
+    counted = counted.filter(F.col("met0") >= F.col("enough"))
+    for i in range(1, orders):
+        wide = written(open_lists.filter((F.col("n") > LONG_LIST) & (F.col("order") == i)).select("id").distinct())
+        for end in "ab":
+            counted = counted.join(wide.select(F.col("id").alias(f"id_{end}"), F.lit(True).alias(f"wide{i}_{end}")), f"id_{end}", "left")
+        counted = counted.filter((F.col(f"met{i}") >= F.col("enough")) | (F.col(f"wide{i}_a") & F.col(f"wide{i}_b")))
+    return counted.select(F.col("id_a").alias("home"), F.col("id_b").alias("id"))
 
 
 def _long_visits(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -155,8 +167,8 @@ def join_groups(documents: DataFrame, sketched: DataFrame, kept: int, width: int
     several = sides.groupBy("value", "order").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     split = written(several.filter("low != high").select("value", "order", "n"))
     open_lists = written(likely_in(sides, "value", split).join(split, ["value", "order"]))
-    short = _single_homes(written(_short_pairs(open_lists.filter(F.col("n") <= LONG_LIST), orders, threshold)))
-    members, visits = _long_visits(open_lists.filter(F.col("n") > LONG_LIST))
+    short = _single_homes(written(_short_pairs(open_lists, orders, threshold)))
+    members, visits = _long_visits(open_lists.filter((F.col("n") > LONG_LIST) & (F.col("order") == 0)))
     long = members.withColumn("visitor", F.lit(False)).unionByName(visits.withColumn("visitor", F.lit(True)))
     links = links.unionByName(compared(short.unionByName(long), placed))
 
