@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from flightlens.llm.texts import WordTable, map_rows, tokenizer_path, written
+from flightlens.llm.texts import WordTable, give_back_memory, map_rows, tokenizer_path, written
 from flightlens.operators.joins import join_checked
 
 LENGTH = 4096
@@ -141,6 +141,7 @@ def _tokenized(documents: DataFrame, path: str) -> DataFrame:
                 rows.append((doc, source, part, seen.get(source, 0), len(ids) // 2, ids))
                 seen[source] = seen.get(source, 0) + len(ids) // 2
             yield pd.DataFrame(rows, columns=["doc_id", "source", "part", "at", "tokens", "ids"])
+        give_back_memory()
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("source", F.lit("")).alias("source"))
     return rows.mapInPandas(run, "doc_id long, source string, part int, at long, tokens long, ids binary")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.texts import id_and_text, likely_in, map_rows, window_hashes, word_hashes, written
+from flightlens.llm.texts import give_back_memory, id_and_text, likely_in, map_rows, window_hashes, word_hashes, written
 from flightlens.operators.joins import join_checked
 
 #: Tokens of members, and number of visitors, that one cell of a home holds; larger homes have several cells.
@@ -117,6 +117,7 @@ def similar_across(documents: DataFrame, rows: DataFrame, width: int, threshold:
                     members = members or Members(*map(list, zip(*held, strict=True)))
                     out += members.links(name, component, np.asarray(tokens, np.int64), percent)
             yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+        give_back_memory()
 
     ordered = filled.select(*key, "visitor", "id", "component", "all").repartition(*key).sortWithinPartitions(*key, "visitor")
     return ordered.mapInPandas(compare, "a long, b long").distinct()

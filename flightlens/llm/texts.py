@@ -6,11 +6,13 @@ tab to carriage return, which is how ``bytes.split`` cuts UTF-8.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +26,20 @@ _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def give_back_memory() -> None:
+    """Hand free memory back to the system, where its C library can: workers outlive their tasks, and others need it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_rows(frame: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``function`` to Arrow batches of rows; no row depends on another batch."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield function(batch)
+        give_back_memory()
 
     return frame.mapInPandas(run, schema)
 
@@ -49,6 +59,7 @@ def add_from_text(documents: DataFrame, function: Callable[[str], tuple], fields
     @F.pandas_udf(fields)
     def run(texts: pd.Series) -> pd.DataFrame:
         WordTable.use(None)
+        give_back_memory()
         return pd.DataFrame([function(t) for t in texts], columns=names)
 
     made = documents.select(F.struct("*").alias("input"), run(F.coalesce("text", F.lit(""))).alias("made"))
