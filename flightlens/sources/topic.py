@@ -46,14 +46,6 @@ def read_published(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(schema).option("basePath", topic.path).parquet(topic.path)
 
 
-def read_topic(spark: SparkSession, topic: Topic, starting_offsets: str = "earliest") -> DataFrame:
-    """A batch read of a request topic with Kafka's columns."""
-    if topic.brokers:
-        return (spark.read.format("kafka").option("kafka.bootstrap.servers", topic.brokers)
-                .option("subscribe", topic.name).option("startingOffsets", starting_offsets).load())
-    return spark.read.schema(REQUEST_MESSAGES_SCHEMA).parquet(topic.path)
-
-
 def stream_topic(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of a request topic with Kafka's columns.
 
