@@ -59,26 +59,35 @@ class WordIds:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core.
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.plain = Tokenizer.from_str(self.tokenizer.to_str())
-        self.plain.normalizer = None
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.path = path
+        self.special = [t.content.encode().lower() for t in Tokenizer.from_file(path).get_added_tokens_decoder().values()]
         self.numbers = WordTable(self._number, 700_000, self._forget)
         self._forget()
 
     def _forget(self) -> None:
         self.new: list[bytes] = []
+        self.tokenizer = self.plain = None
         #: Where each word's ids begin among all, and how many there are.
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u2")
 
+    def _load(self) -> None:
+        """Load the tokenizer, and a copy that leaves plain words as they are."""
+        self.tokenizer = Tokenizer.from_file(self.path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.plain = Tokenizer.from_file(self.path)
+        self.plain.no_truncation()
+        self.plain.no_padding()
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
     def _number(self, word: bytes) -> int:
         self.new.append(word)
         return len(self.numbers)
 
     def _encode_new(self) -> None:
+        if self.new and self.tokenizer is None:
+            self._load()
         for at in range(0, len(self.new), CALL):
             self._encode([w.decode() for w in self.new[at : at + CALL]])
         self.new.clear()

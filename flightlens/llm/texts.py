@@ -22,6 +22,9 @@ from flightlens.session import checkpoint_root
 #: Entries, and bytes of words, after which a worker's word table starts afresh, so that its memory stays bounded.
 WORD_CACHE, WORD_BYTES = 1_000_000, 32 << 20
 
+#: Rows that are handled together in a task.
+ROWS = 2000
+
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -38,7 +41,9 @@ def map_rows(frame: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield function(batch)
+            # Results are held several times on their way out, so few rows are handled at a time.
+            for start in range(0, max(len(batch), 1), ROWS):
+                yield function(batch[start : start + ROWS].reset_index(drop=True))
         give_back_memory()
 
     return frame.mapInPandas(run, schema)
