@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from flightlens.operators import search
 from flightlens.operators.ranking import global_positions
+from flightlens.session import checkpoint_root
 
 
 def toks(text):
@@ -121,6 +123,34 @@ def test_pages_cover_each_match_once(spark):
     assert pages.select("position").distinct().count() == total
 
 
+def test_searches_that_share_two_fields_are_told_apart(spark):
+    # Made-up searches for the test: all name the same airplane and flight number, with other fields beside them.
+    rows = [(1, None, None, None, None, "N1", "7", 0), (2, "AA", None, None, None, "N1", "7", 0),
+            (3, "dl b6", None, "JFK", None, "N1", "7", 0), (4, "AA", "2016-01-02", None, "SEA", "N1", "7", 0)]
+    flights, searches = make_flights(spark, 900), spark.createDataFrame(rows, make_searches(spark).schema)
+    fl = flights.collect()
+    got = {r["search_id"]: r["total"] for r in search.flight_search_totals(searches, flights).collect()}
+    assert got == {s["search_id"]: len(brute_matches(fl, s)) for s in searches.collect()}
+
+
+def written_bytes(spark, run):
+    """Bytes that ``run`` leaves in the checkpoint folder."""
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {p for p in root.rglob("*") if p.is_file()}
+    kept = run()
+    return sum(p.stat().st_size for p in root.rglob("*") if p.is_file() and p not in before), kept
+
+
+def test_pages_are_found_without_writing_flights_or_matches(spark):
+    flights = make_flights(spark, 4000)
+    # Made-up searches for the test, each for another flight number and airport.
+    rows = [(i * 4 + j, None, None, a, None, None, str(i), 0) for i in range(1, 31) for j, a in enumerate(["ATL", "JFK", "SFO", "LAX"])]
+    searches = spark.createDataFrame(rows, make_searches(spark).schema)
+    size, pages = written_bytes(spark, lambda: search.search_flights(searches, flights))
+    assert pages.count() > 1000
+    assert size < 200_000
+
+
 def test_grouped_positions_equal_a_window(spark):
     from pyspark.sql import Window
     from flightlens.operators.ranking import grouped_positions
