@@ -30,6 +30,9 @@ FEATURE_ORDER = ["DayOfYear", "Carrier", "Origin", "Dest", "FlightNum", "CRSDepT
 RAW_FEATURE_COLUMNS = ["FlightNum", "FlightDate", "Carrier", "Origin", "Dest", "Distance", "DepDelay",
                        "ArrDelay", "CRSDepTime", "CRSArrTime"]
 
+# Rows of a partition that a fit passes over.
+ROWS_PER_TASK = 250_000
+
 
 def training_rows(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The feature table: one row per usable flight, duplicates kept, no sampling.
@@ -103,10 +106,12 @@ def split_training_rows(flights: DataFrame, test_fraction: float, seed: int) ->
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows evenly over the cluster's default parallelism.
+    """Spread rows evenly over the cluster, at most about ``ROWS_PER_TASK`` to a partition.
 
     Iterative fits pass over their input many times; a few large input files
-    would otherwise keep most cores idle on every pass. Rows are dealt by their
-    content, so the number of input files does not change a fitted model.
+    would otherwise keep most cores idle on every pass, and a partition for each core would
+    grow with the input. Rows are dealt by their content, so the number of input files
+    does not change a fitted model. The rows are counted first.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*df.columns))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, F.xxhash64(*df.columns))

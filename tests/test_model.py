@@ -119,3 +119,12 @@ def test_stream_scoring_equals_batch_scoring(spark, sf01, scratch_dir, model):
         .select("partition", "offset", "uuid", "Prediction")
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_partitions_of_a_fit_do_not_grow_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000)
+    dealt = features.spread(rows)
+    assert dealt.rdd.getNumPartitions() == 50
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+    assert dealt.distinct().count() == 5000
