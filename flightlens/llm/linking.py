@@ -36,23 +36,32 @@ TAIL = 44
 CERTAINTY = 27.6
 
 
+def _distance(share: float, expected: float) -> float:
+    """How unlikely a share is where another is expected: the exponent of the Chernoff bound, for each draw."""
+    return share * math.log(share / expected) + (1 - share) * math.log((1 - share) / (1 - expected))
+
+
 def least_shared(sample: int, threshold: float) -> int:
     """Tokens that two similar sets share among the first ``sample`` of their union, by the Chernoff bound."""
     for shared in range(math.floor(threshold * sample), 0, -1):
-        share = shared / sample
-        distance = share * math.log(share / threshold) + (1 - share) * math.log((1 - share) / (1 - threshold))
-        if sample * distance >= CERTAINTY:
+        if sample * _distance(shared / sample, threshold) >= CERTAINTY:
             return shared
     return 1
 
 
+def most_unlike(bits: int, threshold: float) -> int:
+    """Marks out of ``bits`` in which two similar sets differ at most, by the same bound."""
+    expected = (1 - threshold) / 2
+    return next((n for n in range(math.ceil(expected * bits), bits) if bits * _distance(n / bits, expected) >= CERTAINTY), bits)
+
+
 def inverted_lists(samples: DataFrame, kept: int, threshold: float) -> DataFrame:
     """(value, id, size, enough, weight, long): in which lists a class can be met.
 
-    ``samples`` has id, size and the first ``kept`` values of each class under one order.
+    ``samples`` has id, size and the first ``kept`` values of each class under one order, and its marks, if any.
     Of these only the rarest are listed. ``enough`` is the number of lists in which the
     class meets any similar one, ``weight`` tells how widely its values are held, and
-    ``long`` whether a list is among the class's longest. A listed value has the number of its holders in front, so that it sorts rarest first.
+    ``long`` whether a list is among the class's longest. Marks are passed on. A listed value has the number of its holders in front, so that it sorts rarest first.
     """
     values = samples.select("id", "size", F.explode("kept").alias("value"))
     common = written(values.groupBy("value").count().filter("count > 1"))
@@ -63,9 +72,11 @@ def inverted_lists(samples: DataFrame, kept: int, threshold: float) -> DataFrame
     enough = F.least(F.lit(OVERLAP), needed)
     listed = F.slice("found", F.lit(1), F.greatest(F.size("found") - needed + enough, F.lit(0)))
     rows = found.select("id", "size", enough.alias("enough"), listed.alias("listed"))
+    if marks := _marks(samples):
+        rows = rows.filter(F.size("listed") > 0).join(samples.select("id", "size", *marks), ["id", "size"])
     weight = F.aggregate("listed", F.lit(0).cast("long"), lambda total, v: total + F.shiftright(v, TAIL))
-    listed = rows.select(F.posexplode("listed").alias("place", "value"), "id", "size", "enough", weight.alias("weight"), F.size("listed").alias("n"))
-    return listed.select("value", "id", "size", "enough", "weight", (F.col("place") >= F.col("n") - CENTRE_LISTS).alias("long"))
+    listed = rows.select(F.posexplode("listed").alias("place", "value"), "id", "size", "enough", *marks, weight.alias("weight"), F.size("listed").alias("n"))
+    return listed.select("value", "id", "size", "enough", *marks, "weight", (F.col("place") >= F.col("n") - CENTRE_LISTS).alias("long"))
 
 
 def _fits(size: Column, other: Column, threshold: float) -> Column:
@@ -73,6 +84,17 @@ def _fits(size: Column, other: Column, threshold: float) -> Column:
     return (size >= threshold * other - 1e-9) & (other >= threshold * size - 1e-9)
 
 
+def _marks(frame: DataFrame) -> list[str]:
+    """Columns of 64 bits each that tell unlike sets apart (see ``set_blocks.marks``); a frame may have none."""
+    return [c for c in frame.columns if c.startswith("mark")]
+
+
+def _alike(marks: list[str], others: list[str], threshold: float) -> Column:
+    """Whether sets with these marks can be similar."""
+    unlike = sum((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(marks, others, strict=True)), F.lit(0))
+    return unlike <= most_unlike(64 * len(marks), threshold) if marks else F.lit(True)
+
+
 def _met(orders: int) -> list[Column]:
     return [F.col(f"met{i}") for i in range(orders)]
 
@@ -87,10 +109,12 @@ def _to_centres(lists: DataFrame, orders: int, threshold: float) -> DataFrame:
 
     Near copies have their longest lists in common, so only these are looked at.
     """
+    marks = _marks(lists)
     lists = lists.filter("long")
-    centre = F.max_by(F.struct(F.col("id").alias("home"), F.col("size").alias("of")), F.struct("weight", "id"))
+    centre = F.max_by(F.struct(F.col("id").alias("home"), F.col("size").alias("of"), *[F.col(c).alias(f"of_{c}") for c in marks]), F.struct("weight", "id"))
     centres = lists.groupBy("value", "order").agg(centre.alias("c"), F.count("*").alias("n")).filter("n > 1").select("value", "order", "c.*")
-    met = lists.select("value", "order", "id", "size", "enough").join(centres, ["value", "order"]).filter((F.col("id") != F.col("home")) & _fits(F.col("size"), F.col("of"), threshold))
+    near = (F.col("id") != F.col("home")) & _fits(F.col("size"), F.col("of"), threshold) & _alike(marks, [f"of_{c}" for c in marks], threshold)
+    met = lists.select("value", "order", "id", "size", "enough", *marks).join(centres, ["value", "order"]).filter(near)
     counted = met.groupBy("id", "enough", "home").agg(*_meetings(orders)).filter(F.least("enough", *_met(orders)) == F.col("enough"))
     return counted.groupBy("id").agg(F.max_by("home", F.struct("met0", "home")).alias("home"))
 
@@ -102,10 +126,12 @@ def _short_pairs(open_lists: DataFrame, orders: int, threshold: float) -> DataFr
     classes are in long lists of a further order, their meetings there aren't counted, so
     that order rules nothing out.
     """
+    marks = _marks(open_lists)
     lists = open_lists.filter(F.col("n") <= LONG_LIST)
-    left, right = (lists.select("value", "order", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "enough", "component")]) for end in "ab")
+    left, right = (lists.select("value", "order", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "size", "enough", "component", *marks)]) for end in "ab")
     apart = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-    met = left.join(right, ["value", "order"]).filter(apart & _fits(F.col("size_a"), F.col("size_b"), threshold))
+    alike = _alike([f"{c}_a" for c in marks], [f"{c}_b" for c in marks], threshold)
+    met = left.join(right, ["value", "order"]).filter(apart & _fits(F.col("size_a"), F.col("size_b"), threshold) & alike)
     counted = met.groupBy("id_a", "id_b").agg(F.first(F.least("enough_a", "enough_b")).alias("enough"), *_meetings(orders))
     counted = counted.filter(F.col("met0") >= F.col("enough"))
     for i in range(1, orders):
@@ -140,7 +166,7 @@ def join_groups(documents: DataFrame, sketched: DataFrame, kept: int, width: int
 
     ``sketched`` has a row for each document, written, with doc_id, class (the name of its
     set), size, id (unique), and columns kept0, kept1 ...: the first ``kept`` values of the
-    set under as many orders. Returns doc_id, n_shingles and component_id.
+    set under as many orders. It may have mark0, mark1 (see ``set_blocks.marks``). Returns doc_id, n_shingles and component_id.
     """
     orders = sum(c.startswith("kept") for c in sketched.columns)
     drawn = sketched.filter("size > 0")
@@ -150,7 +176,7 @@ def join_groups(documents: DataFrame, sketched: DataFrame, kept: int, width: int
     listed = None
     for order in range(orders):
         # No row repeats, so nothing has to be spread if the classes are too many to broadcast.
-        samples = join_checked(drawn.select("size", F.col(f"kept{order}").alias("kept"), "id"), known.select("id"), ["id"], salt_buckets=1)
+        samples = join_checked(drawn.select("size", F.col(f"kept{order}").alias("kept"), "id", *_marks(drawn)), known.select("id"), ["id"], salt_buckets=1)
         own = inverted_lists(samples, kept, threshold).withColumn("order", F.lit(order))
         listed = own if listed is None else listed.unionByName(own)
     lists = written(listed)

@@ -22,6 +22,8 @@ from flightlens.operators.joins import join_checked
 
 #: Tokens of members, and number of visitors, that one cell of a home holds; larger homes have several cells.
 CELL_TOKENS, CELL_VISITORS = 2_000_000, 5_000
+#: Bits that stand for a token set where it meets others.
+MARKS = 128
 
 
 def shingles(text: str, width: int) -> np.ndarray:
@@ -35,6 +37,18 @@ def set_name(tokens: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
+def marks(tokens: np.ndarray) -> tuple[int, int]:
+    """``MARKS`` bits of a sorted token set: its tokens are dealt over as many bins, and the smallest of each gives a bit.
+
+    Two sets of Jaccard similarity s differ in each of them with a probability of (1 - s) / 2 at most.
+    """
+    first = np.zeros(MARKS, np.uint64)
+    # Of several tokens in a bin the last one written stays, which is the smallest.
+    first[(tokens % np.uint64(MARKS))[::-1].astype(np.int64)] = tokens[::-1]
+    low, high = np.packbits((first >> np.uint64(30)).astype(np.uint8) & 1).view(np.int64).tolist()
+    return low, high
+
+
 class Members:
     """Members of a home, indexed by token, and which components the links found so far have joined."""
 

@@ -8,8 +8,11 @@ number of lists in which two meet tells whether their union's sketch can reach t
 threshold, and the full shingle sets confirm each link (see ``linking``). Texts with the
 same shingles form one class.
 
-Below ``KEPT`` shingles the search is exact; above, a pair at the threshold is missed
-with a probability under 1e-12.
+In a large corpus unrelated texts meet in many lists by chance, as they share word pairs.
+So each document also has 128 bits that tell unlike sets apart where they meet, before
+their texts are read.
+
+A pair at the threshold is missed with a probability under 1e-11.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.linking import join_groups
-from flightlens.llm.set_blocks import set_name, shingles
+from flightlens.llm.set_blocks import marks, set_name, shingles
 from flightlens.llm.texts import id_and_text, map_rows, written
 
 KEPT = 96
@@ -40,9 +43,9 @@ def near_duplicates(documents: DataFrame, width: int = 2, threshold: float = 0.8
         rows = []
         for doc, text in batch.itertuples(index=False):
             tokens = shingles(text, width)
-            rows.append((doc, set_name(tokens), len(tokens), tokens[:KEPT].view(np.int64)))
-        return pd.DataFrame(rows, columns=["doc_id", "class", "size", "kept0"])
+            rows.append((doc, set_name(tokens), len(tokens), tokens[:KEPT].view(np.int64), *marks(tokens)))
+        return pd.DataFrame(rows, columns=["doc_id", "class", "size", "kept0", "mark0", "mark1"])
 
-    rows = map_rows(id_and_text(documents), sketch, "doc_id long, class long, size long, kept0 array<long>")
+    rows = map_rows(id_and_text(documents), sketch, "doc_id long, class long, size long, kept0 array<long>, mark0 long, mark1 long")
     found = join_groups(documents, written(rows.withColumn("id", F.monotonically_increasing_id())), KEPT, width, threshold)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

@@ -65,6 +65,13 @@ def test_sketched_group_with_outliers(spark, monkeypatch):
     assert _sketched(spark.createDataFrame(rows, "doc_id long, text string")) == _components(rows, 2, 80)
 
 
+def test_unlike_sets_that_share_rare_values_are_not_paired(spark):
+    """1 and 2 have the same marks; 3 differs from both in all 128 bits, though it is in the same lists."""
+    rows = [(value, 0, i, 100, 4, i, 3, mark, mark) for value in range(4) for i, mark in ((1, 5), (2, 5), (3, ~5))]
+    lists = spark.createDataFrame(rows, "value long, order int, id long, size long, enough int, component long, n long, mark0 long, mark1 long")
+    assert [tuple(r) for r in linking._short_pairs(lists, 1, 0.8).collect()] == [(1, 2)]
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(60)}
