@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.linking import join_groups
+from flightlens.llm.linking import join_groups, shared_values
 from flightlens.llm.set_blocks import set_name, shingles
 from flightlens.llm.texts import id_and_text, map_rows, written
 
@@ -52,4 +52,4 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
 
     arrays = ", ".join(f"{c} array<long>" for c in columns)
     rows = map_rows(id_and_text(documents), sample, f"doc_id long, class long, size long, {arrays}")
-    return join_groups(documents, written(rows.withColumn("id", F.monotonically_increasing_id())), KEPT, width, threshold)
+    return join_groups(documents, written(rows.withColumn("id", F.monotonically_increasing_id())), shared_values(KEPT, threshold), width, threshold)

@@ -55,20 +55,26 @@ def most_unlike(bits: int, threshold: float) -> int:
     return next((n for n in range(math.ceil(expected * bits), bits) if bits * _distance(n / bits, expected) >= CERTAINTY), bits)
 
 
-def inverted_lists(samples: DataFrame, kept: int, threshold: float) -> DataFrame:
+def shared_values(kept: int, threshold: float) -> Column:
+    """Values that a class of ``size`` tokens shares with any similar one at least, of the first ``kept`` under one order."""
+    return F.least(F.ceil(F.col("size") * threshold - 1e-9), F.lit(least_shared(kept, threshold)))
+
+
+def inverted_lists(samples: DataFrame, needed: Column) -> DataFrame:
     """(value, id, size, enough, weight, long): in which lists a class can be met.
 
-    ``samples`` has id, size and the first ``kept`` values of each class under one order, and its marks, if any.
-    Of these only the rarest are listed. ``enough`` is the number of lists in which the
+    ``samples`` has id, size, the values in ``kept`` that stand for each class under one order, and its marks, if any.
+    A class has at least ``needed`` of them, a number made from its size, in common with any similar one.
+    So only the rarest are listed. ``enough`` is the number of lists in which the
     class meets any similar one, ``weight`` tells how widely its values are held, and
     ``long`` whether a list is among the class's longest. Marks are passed on. A listed value has the number of its holders in front, so that it sorts rarest first.
     """
     values = samples.select("id", "size", F.explode("kept").alias("value"))
     common = written(values.groupBy("value").count().filter("count > 1"))
     ranked = (F.shiftleft(F.least("count", F.lit((1 << 19) - 1)), TAIL) + F.col("value").bitwiseAND((1 << TAIL) - 1)).alias("value")
-    shared = likely_in(values, "value", common).join(common, "value").select("id", "size", ranked)
-    found = shared.groupBy("id", "size").agg(F.sort_array(F.collect_list("value")).alias("found"))
-    needed = F.least(F.ceil(F.col("size") * threshold - 1e-9), F.lit(least_shared(kept, threshold))).cast("int")
+    held = likely_in(values, "value", common).join(common, "value").select("id", "size", ranked)
+    found = held.groupBy("id", "size").agg(F.sort_array(F.collect_list("value")).alias("found"))
+    needed = needed.cast("int")
     enough = F.least(F.lit(OVERLAP), needed)
     listed = F.slice("found", F.lit(1), F.greatest(F.size("found") - needed + enough, F.lit(0)))
     rows = found.select("id", "size", enough.alias("enough"), listed.alias("listed"))
@@ -161,12 +167,13 @@ def _single_homes(visits: DataFrame) -> DataFrame:
     return visits.select("home", "id", F.lit(True).alias("visitor")).unionByName(members)
 
 
-def join_groups(documents: DataFrame, sketched: DataFrame, kept: int, width: int, threshold: float) -> DataFrame:
+def join_groups(documents: DataFrame, sketched: DataFrame, needed: Column, width: int, threshold: float) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     ``sketched`` has a row for each document, written, with doc_id, class (the name of its
-    set), size, id (unique), and columns kept0, kept1 ...: the first ``kept`` values of the
-    set under as many orders. It may have mark0, mark1 (see ``set_blocks.marks``). Returns doc_id, n_shingles and component_id.
+    set), size, id (unique), and columns kept0, kept1 ...: values that stand for the set under
+    as many orders, of which similar sets have ``needed`` in common (see ``inverted_lists``). It
+    may have mark0, mark1 (see ``set_blocks.marks``). Returns doc_id, n_shingles and component_id.
     """
     orders = sum(c.startswith("kept") for c in sketched.columns)
     drawn = sketched.filter("size > 0")
@@ -177,7 +184,7 @@ def join_groups(documents: DataFrame, sketched: DataFrame, kept: int, width: int
     for order in range(orders):
         # No row repeats, so nothing has to be spread if the classes are too many to broadcast.
         samples = join_checked(drawn.select("size", F.col(f"kept{order}").alias("kept"), "id", *_marks(drawn)), known.select("id"), ["id"], salt_buckets=1)
-        own = inverted_lists(samples, kept, threshold).withColumn("order", F.lit(order))
+        own = inverted_lists(samples, needed).withColumn("order", F.lit(order))
         listed = own if listed is None else listed.unionByName(own)
     lists = written(listed)
 

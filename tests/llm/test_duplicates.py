@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,33 @@ def test_sketched_group_with_outliers(spark, monkeypatch):
     assert _sketched(spark.createDataFrame(rows, "doc_id long, text string")) == _components(rows, 2, 80)
 
 
+def test_texts_that_share_single_word_pairs_do_not_meet(spark, monkeypatch):
+    """Made-up texts of few different words have many word pairs in common; only 0 and 100 are near copies."""
+    texts, sketches = [prose(i, 300, 60) for i in range(20)], []
+    rows = [*enumerate(texts), (100, "w1 w2 " + texts[0])]
+
+    def keep_sketches(documents, sketched, *others):
+        sketches.extend(sketched.select("doc_id", "kept0").collect())
+        return linking.join_groups(documents, sketched, *others)
+
+    monkeypatch.setattr(sketch_join, "join_groups", keep_sketches)
+    assert _sketched(spark.createDataFrame(rows, "doc_id long, text string")) == _components(rows, 2, 80)
+    values = {r.doc_id: set(r.kept0) for r in sketches}
+    assert len(values[0] & values[100]) > 10
+    shared = [len(values[i] & values[j]) for i in range(20) for j in range(i)]
+    assert sum(shared) < len(shared)
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.95])
+def test_similar_small_sets_share_enough_adjacent_values(spark, threshold):
+    """However the values of a small union are dealt over two sets that are similar but not equal."""
+    needed = [r[0] for r in spark.range(13).toDF("size").orderBy("size").select(sketch_join.shared_couples(threshold)).collect()]
+    for size in range(2, 13):
+        for shared in itertools.product((True, False), repeat=size):
+            if threshold * size <= sum(shared) < size:
+                assert sum(a and b for a, b in itertools.pairwise(shared)) >= needed[size]
+
+
 def test_unlike_sets_that_share_rare_values_are_not_paired(spark):
     """1 and 2 have the same marks; 3 differs from both in all 128 bits, though it is in the same lists."""
     rows = [(value, 0, i, 100, 4, i, 3, mark, mark) for value in range(4) for i, mark in ((1, 5), (2, 5), (3, ~5))]
