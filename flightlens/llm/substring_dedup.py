@@ -185,6 +185,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, group_limit: int = GR
         return pd.DataFrame(out, columns=["n_words", "n_removed", "text"])
 
     joined = inputs.join(repeats, KEY, "left")
-    done = joined.select("input", cut(F.coalesce("input.text", F.lit("")), "starts", F.coalesce("copy", F.lit(False))).alias("cut"))
+    # Else a filter on the counts would cut each text a second time, in a Python worker of its own.
+    once = cut.asNondeterministic()
+    done = joined.select("input", once(F.coalesce("input.text", F.lit("")), "starts", F.coalesce("copy", F.lit(False))).alias("cut"))
     kept = [F.col("input")[c].alias(c) for c in documents.columns if c not in ("text", "n_words", "n_removed")]
     return done.select(*kept, "cut.text", "cut.n_words", "cut.n_removed")

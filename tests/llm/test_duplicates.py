@@ -132,6 +132,11 @@ def test_repeats_match_brute_force(documents, rows, group_limit):
     assert sorted(((r.doc_id, r.n_words, r.n_removed, b" ".join(r.text.encode().split())) for r in found), key=str) == _without_repeats(rows)
 
 
+def test_filter_on_counts_cuts_texts_once(documents):
+    kept = remove_repeats(documents).filter("n_removed < n_words")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(nothing):
     assert near_duplicates(nothing).count() == 0
     assert sketch_join.near_duplicates(nothing).count() == 0
