@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from flightlens.operators import search
-from flightlens.operators.ranking import global_positions
+from flightlens.operators.ranking import global_positions, grouped_positions, page_positions
 from flightlens.session import checkpoint_root
 
 
@@ -153,7 +153,6 @@ def test_pages_are_found_without_writing_flights_or_matches(spark):
 
 def test_grouped_positions_equal_a_window(spark):
     from pyspark.sql import Window
-    from flightlens.operators.ranking import grouped_positions
     rnd = random.Random(8)
     # One group holds most rows, as a hot key would.
     df = spark.createDataFrame([(0 if rnd.random() < 0.7 else rnd.randint(1, 5), rnd.randint(0, 99), i)
@@ -195,3 +194,46 @@ def test_airplane_relevance_counts_matched_terms(spark):
     assert got[(2, 1)][0] == "N1" and got[(2, 3)][0] == "N3"
     totals = {r["search_id"]: r["total"] for r in search.airplane_search_totals(searches, planes).collect()}
     assert totals == {1: 2, 2: 3, 3: 0}
+
+
+AIRPLANE_SEARCH = "search_id long, " + ", ".join(f"{f} string" for f in search.AIRPLANE_FIELDS) + ", start int"
+
+
+def airplane_search(search_id, start, **fields):
+    return (search_id, *[fields.get(f) for f in search.AIRPLANE_FIELDS], start)
+
+
+def make_airplanes(spark, n=600):
+    """Made-up registry rows for the test: half of them belong to one owner, some to none."""
+    rows = [(f"N{i}", "Acme Air" if i % 2 else [None, "", "Boreal", "Zephyr Leasing", "acme air", f"Owner {i}"][i // 2 % 6], "TX",
+             "Kestrel Works" if i % 3 else "Boreal", f"K{i % 5}", None, str(i), "Oris", "O2") for i in range(n)]
+    return spark.createDataFrame(rows, ", ".join(f"{f} string" for f in search.AIRPLANE_FIELDS))
+
+
+def test_airplane_pages_equal_the_numbered_matches(spark):
+    from pyspark.sql import Window
+    # Made-up searches for the test: pages at all depths, ids that come twice, with the same and with other words, and null ids.
+    asked = [airplane_search(i, start, Manufacturer=text) for i, (text, start) in enumerate(
+        (t, s) for t in ["kestrel", "Works, KESTREL", "boreal"] for s in [-3, 0, 5, 197, 200, 398, 5000, None])]
+    asked += [airplane_search(100, 0, Model="k1"), airplane_search(100, 0, Model="k1"), airplane_search(101, 5, Model="K1"),
+              airplane_search(102, 0, Model="k1"), airplane_search(102, 3, Model="k2"), airplane_search(None, 0, Model="k1"),
+              airplane_search(103, 0, Owner="air owner", EngineModel="o2"), airplane_search(104, 0, TailNum="none")]
+    planes, searches = make_airplanes(spark), spark.createDataFrame(asked, AIRPLANE_SEARCH)
+    nth = F.row_number().over(Window.partitionBy("search_id").orderBy(*search.airplane_order()))
+    numbered = search.airplane_matches(searches, planes).withColumn("position", nth)
+    want = page_positions(searches.select("search_id", "start"), "start", 5).join(numbered, ["search_id", "position"])
+    got = search.search_airplanes(searches, planes)
+    # Which copy of an airplane comes first is open where an id comes twice, so only its owner is compared.
+    cols = ["search_id", "position", "Owner", "relevance"]
+    assert sorted(map(repr, got.select(cols).collect())) == sorted(map(repr, want.select(cols).collect()))
+    once = F.col("search_id") != 102
+    assert sorted(map(repr, got.where(once).select(*cols, "TailNum").collect())) == sorted(map(repr, want.where(once).select(*cols, "TailNum").collect()))
+
+
+def test_airplane_pages_are_cut_from_the_owners_they_touch(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(search, "grouped_positions", lambda df, *a: sizes.append(df.count()) or grouped_positions(df, *a))
+    # Made-up searches for the test; each matches all 600 airplanes.
+    searches = spark.createDataFrame([airplane_search(i, 0, EngineModel="o2") for i in range(20)], AIRPLANE_SEARCH)
+    assert search.search_airplanes(searches, make_airplanes(spark)).count() == 100
+    assert sizes[0] < 20 * 600 / 5
