@@ -237,3 +237,14 @@ def test_airplane_pages_are_cut_from_the_owners_they_touch(spark, monkeypatch):
     searches = spark.createDataFrame([airplane_search(i, 0, EngineModel="o2") for i in range(20)], AIRPLANE_SEARCH)
     assert search.search_airplanes(searches, make_airplanes(spark)).count() == 100
     assert sizes[0] < 20 * 600 / 5
+
+
+def test_airplane_searches_for_the_same_words_are_matched_once(spark, monkeypatch):
+    matched = []
+    monkeypatch.setattr(search, "airplane_matches", lambda s, a, match=search.airplane_matches: matched.extend(r[0] for r in s.collect()) or match(s, a))
+    # Made-up searches for the test.
+    rows = [airplane_search(1, 5, Model="k1", Owner="acme AIR"), airplane_search(2, 0, Model="K1", Owner="air, acme"),
+            airplane_search(3, 0, Model="k1"), airplane_search(4, 0, Owner="k1")]
+    got = search.search_airplanes(spark.createDataFrame(rows, AIRPLANE_SEARCH), make_airplanes(spark))
+    assert {(r["search_id"], r["position"]) for r in got.collect()} == {(1, p) for p in range(6, 11)} | {(i, p) for i in (2, 3) for p in range(1, 6)}
+    assert sorted(matched) == [1, 3, 4]
