duplicate_flight_records: compare only rows whose hash comes more than once

Symptom: Finding the copies among 45 million flights spilled 784 MB to disk with about 450 MB of memory a task, and a task held up to 1,996 MB.
Evidence: The aggregate in the scan stage kept every column of every row, though almost no row has a copy to be merged with.
Fix: The 8-byte hashes of rows are counted first, in tasks of about 500,000; only rows with a repeated hash are compared in full. With over two million repeated hashes, all rows are dealt to small tasks instead. The table is scanned twice for this.
Effect: at 1 GB of input CPU 693 -> 372 s, shuffle 3.53 -> 0.51 GB, spill 3.38 -> 0.00 GB, read 0.87 -> 1.75 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 805 -> 84 MB; at 6 GB of input CPU 2646 -> 1519 s, shuffle 21.22 -> 3.09 GB, spill 20.28 -> 0.00 GB, read 5.25 -> 10.50 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 1141 -> 168 MB; with hot keys, at 1 GB of input CPU 546 -> 362 s, shuffle 3.52 -> 0.49 GB, spill 3.36 -> 0.00 GB, read 0.87 -> 1.74 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 805 -> 84 MB.

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from flightlens.functions.delay import delay_class
 from flightlens.functions.time import at_clock, calendar_fields, is_overnight, \
     next_day_if_before, parse_flight_date
+from flightlens.session import checkpoint_root
 
 # Rows that a task compares with each other to find exact copies.
 DISTINCT_ROWS = 500_000
+# Most row hashes, of 8 bytes each, that are sent whole to every executor.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def route_distances(flights: DataFrame) -> DataFrame:
@@ -200,12 +203,29 @@ def airplane_utilisation(flights: DataFrame) -> DataFrame:
                  F.count_distinct("Carrier").alias("carriers")))
 
 
+def _tasks(df: DataFrame) -> int:
+    """Tasks to deal the rows of ``df`` to, so that each compares about ``DISTINCT_ROWS``."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // DISTINCT_ROWS))
+
+
 def duplicate_flight_records(flights: DataFrame) -> DataFrame:
     """Flight rows stored more than once, with their number of copies.
 
-    Grouping on every column treats nulls as equal, as exact-copy detection needs.
+    Few rows have copies, so hashes that come more than once are looked for first, and only
+    rows with such a hash are compared in full. If many rows have copies, all are dealt to
+    small tasks instead. Grouping on every column treats nulls as equal, as exact-copy
+    detection needs.
     """
-    return (flights.groupBy(*flights.columns)
+    checkpoint_root(flights.sparkSession)
+    tasks = _tasks(flights)
+    rows = flights.withColumn("_hash", F.xxhash64(*flights.columns))
+    repeated = (rows.select("_hash").repartition(tasks, "_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2).select("_hash").checkpoint())
+    if repeated.count() <= MAX_BROADCAST_HASHES:
+        compared = rows.join(F.broadcast(repeated), "_hash")
+    else:
+        compared = rows.repartition(tasks, "_hash")
+    return (compared.groupBy("_hash", *flights.columns)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("Carrier", "FlightDate", "FlightNum", "Origin", "Dest", "CRSDepTime", "copies"))
@@ -222,8 +242,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     exact = [c for c, t in df.dtypes if t in ("string", "int", "bigint", "date", "timestamp", "boolean")]
     if not exact:
         return df.distinct()
-    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // DISTINCT_ROWS))
-    return df.repartition(tasks, *exact).distinct()
+    return df.repartition(_tasks(df), *exact).distinct()
 
 
 def null_audit(df: DataFrame) -> DataFrame:
